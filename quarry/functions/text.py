@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -24,7 +26,7 @@ def space_words(c) -> Column:
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
         .when(c == "", F.array(F.lit("")))
-        .when(trimmed == "", EMPTY_STRINGS)
+        .when(trimmed == "", _empty_strings())
         .otherwise(F.split(trimmed, " ", -1))
     )
 
@@ -36,7 +38,7 @@ def whitespace_tokens(c) -> Column:
     return (
         F.when(low.isNull(), F.lit(None).cast("array<string>"))
         .when(low == "", F.array(F.lit("")))
-        .when(trimmed == "", EMPTY_STRINGS)
+        .when(trimmed == "", _empty_strings())
         .otherwise(F.split(trimmed, r"\s", -1))
     )
 
@@ -51,7 +53,7 @@ def ngrams(tokens, n: int) -> Column:
     tokens = _col(tokens)
     size = F.size(tokens)
     return F.when(tokens.isNull(), F.lit(None).cast("array<string>")).when(
-        size < n, EMPTY_STRINGS
+        size < n, _empty_strings()
     ).otherwise(
         F.transform(
             F.sequence(F.lit(1), size - n + 1),

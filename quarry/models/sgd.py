@@ -76,9 +76,37 @@ def _dense_gradient(loss: str, w: np.ndarray):
     return g
 
 
+def _local_dense_gd(x: np.ndarray, y: np.ndarray, cnt: np.ndarray, loss: str,
+                    steps: int, step: float, reg: float) -> np.ndarray:
+    n = cnt.sum()
+    w = np.zeros(x.shape[1])
+    for t in range(1, steps + 1):
+        rate = step / math.sqrt(t)
+        margin = x @ w
+        if loss == "logistic":
+            r = 1.0 / (1.0 + np.exp(-margin)) - y
+            g = (cnt * r) @ x / n
+        else:
+            s = 2.0 * y - 1.0
+            hit = (s * margin < 1.0).astype(float)
+            g = (cnt * hit * -s) @ x / n
+        w = w * (1.0 - rate * reg) - rate * g
+    return w
+
+
+# Collapsed tables up to this many rows are iterated on locally.
+LOCAL_ROWS = 100_000
+
+
 def dense_gd(df: DataFrame, features: Sequence[Column], label: Column, loss: str,
              steps: int, step: float, reg: float = 0.0) -> np.ndarray:
-    """Weights of a logistic or hinge model after ``steps`` full-batch steps."""
+    """Weights of a logistic or hinge model after ``steps`` full-batch steps.
+
+    Identical (x, y) rows are collapsed into a count first. When the collapsed
+    table is small (its size depends on how many distinct feature values
+    exist, not on the row count) the steps run on it in NumPy with the same
+    arithmetic; otherwise every step is one aggregation over the cached table.
+    """
     d = len(features)
     cols = [f.cast("double").alias(f"x{j}") for j, f in enumerate(features)]
     compact = (
@@ -88,6 +116,11 @@ def dense_gd(df: DataFrame, features: Sequence[Column], label: Column, loss: str
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        rows = compact.count()
+        if rows <= LOCAL_ROWS:
+            pdf = compact.toPandas()
+            x = pdf[[f"x{j}" for j in range(d)]].to_numpy(dtype=float)
+            return _local_dense_gd(x, pdf["y"].to_numpy(float), pdf["w"].to_numpy(float), loss, steps, step, reg)
         n = compact.agg(F.sum("w")).first()[0] or 0.0
         xs = [F.col(f"x{j}") for j in range(d)]
         w = np.zeros(d)
