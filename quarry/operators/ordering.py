@@ -2,9 +2,10 @@
 
 A window with no PARTITION BY runs on a single task. Instead the table is
 range-partitioned on the order keys and sorted within partitions; each task
-numbers and sums its own rows (numpy cumulative sums over Arrow batches), a
-table with one row per partition gives each partition's offsets, and that
-table (bounded by the partition count) is broadcast back.
+numbers and sums its own rows (numpy cumulative sums over Arrow batches) and
+the result is checkpointed; a table with one row per partition gives each
+partition's offsets, and that table (bounded by the partition count) is
+broadcast back.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_checkpoint_dir
+
 POSITION = "_row"
 
 
@@ -62,7 +65,11 @@ def running_totals(
         T.StructField("_pid", T.IntegerType()),
         T.StructField("_lpos", T.LongType()),
     ] + [T.StructField("_lcum_" + c, T.DoubleType()) for c in sum_cols]
-    local = ranged.mapInPandas(_local_totals(list(sum_cols)), T.StructType(fields))
+    # Materialise the numbered rows once (reliable checkpoint on shared
+    # storage): partition numbers seen inside a task depend on the plan that
+    # consumes the rows, so both consumers below must read the same copy.
+    ensure_checkpoint_dir(spark)
+    local = ranged.mapInPandas(_local_totals(list(sum_cols)), T.StructType(fields)).checkpoint()
 
     per_part = local.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -214,11 +214,11 @@ def conn_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 NORMALIZE_SQL = f"""
 WITH v AS ({VECTOR_ASSEMBLE_SQL}),
 n AS (SELECT conn_id, features,
-        list_sum(list_transform(features, e -> abs(e))) AS l1n,
-        list_max(list_transform(features, e -> abs(e))) AS mx FROM v)
+        list_sum(list_transform(features, lambda e: abs(e))) AS l1n,
+        list_max(list_transform(features, lambda e: abs(e))) AS mx FROM v)
 SELECT conn_id,
-  CASE WHEN l1n = 0 THEN features ELSE list_transform(features, e -> e / l1n) END AS l1,
-  CASE WHEN mx = 0 THEN features ELSE list_transform(features, e -> e / mx) END AS linf
+  CASE WHEN l1n = 0 THEN features ELSE list_transform(features, lambda e: e / l1n) END AS l1,
+  CASE WHEN mx = 0 THEN features ELSE list_transform(features, lambda e: e / mx) END AS linf
 FROM n
 """
 

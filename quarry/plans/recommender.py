@@ -34,10 +34,10 @@ WITH p AS (
   SELECT line_id, line, instr(line, chr(9)) AS tab FROM feature_log),
 q AS (
   SELECT line_id, tab, CASE WHEN tab > 0 THEN substr(line, 1, tab - 1) END AS lab,
-         list_filter(string_split(substr(line, tab + 1), ';'), x -> x <> '') AS items
+         list_filter(string_split(substr(line, tab + 1), ';'), lambda x: x <> '') AS items
   FROM p WHERE line IS NOT NULL AND line <> '')
 SELECT line_id, CASE WHEN lab = '1' THEN 1.0 ELSE 0.0 END AS label,
-       list_transform(items, x -> split_part(x, ':', 1)) AS features
+       list_transform(items, lambda x: split_part(x, ':', 1)) AS features
 FROM q WHERE tab > 0 AND lab IN ('1', '-1') AND len(items) > 0
 """
 

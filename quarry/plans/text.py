@@ -34,7 +34,7 @@ def bio_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 BIO_TOKEN_COUNTS_SQL = r"""
 SELECT person_id,
   CAST(len(regexp_split_to_array(regexp_replace(lower(bio), '\s+$', ''), '\s')) AS INTEGER) AS tokens,
-  CAST(len(list_filter(regexp_split_to_array(lower(bio), '[^a-z0-9_]'), t -> t <> '')) AS INTEGER) AS regex_tokens
+  CAST(len(list_filter(regexp_split_to_array(lower(bio), '[^a-z0-9_]'), lambda t: t <> '')) AS INTEGER) AS regex_tokens
 FROM person_records
 """
 
