@@ -27,21 +27,21 @@ def independence_tests(long: DataFrame, keys: Sequence[str], category: str, labe
     Returns ``keys + [statistic, dof, p_value]``.
     """
     keys = list(keys)
-    cells = long.groupBy(*keys, category, label).agg(F.count(F.lit(1)).cast("double").alias("o"))
-    rows = cells.groupBy(*keys, category).agg(F.sum("o").alias("r"))
-    cols = cells.groupBy(*keys, label).agg(F.sum("o").alias("c"))
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("r").alias("total"))
-    n_cols = cols.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_cols"))
-    e = (F.col("r") * F.col("c")) / F.col("total")
+    cells = long.groupBy(*keys, category, label).agg(F.count(F.lit(1)).cast("double").alias("_o"))
+    rows = cells.groupBy(*keys, category).agg(F.sum("_o").alias("_r"))
+    cols = cells.groupBy(*keys, label).agg(F.sum("_o").alias("_c"))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_rows"), F.sum("_r").alias("_total"))
+    n_cols = cols.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_cols"))
+    e = (F.col("_r") * F.col("_c")) / F.col("_total")
     per = (
-        cells.join(rows, keys + [category]).join(cols, keys + [label]).join(sizes.select(*keys, "total"), keys)
+        cells.join(rows, keys + [category]).join(cols, keys + [label]).join(sizes.select(*keys, "_total"), keys)
         .groupBy(*keys)
-        .agg(F.sum((F.col("o") - e) * (F.col("o") - e) / e).alias("s1"), F.sum(e).alias("se"))
+        .agg(F.sum((F.col("_o") - e) * (F.col("_o") - e) / e).alias("_s1"), F.sum(e).alias("_se"))
     )
     out = per.join(sizes, keys).join(n_cols, keys).select(
         *keys,
-        (F.col("s1") + F.col("total") - F.col("se")).alias("statistic"),
-        ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("int").alias("dof"),
+        (F.col("_s1") + F.col("_total") - F.col("_se")).alias("statistic"),
+        ((F.col("_n_rows") - 1) * (F.col("_n_cols") - 1)).cast("int").alias("dof"),
     )
     stat = F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.greatest(F.col("statistic"), F.lit(0.0)))
     out = out.withColumn("statistic", stat)
