@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ..session import report
@@ -54,8 +55,18 @@ class IntrusionModel:
 
     @classmethod
     def fit(cls, train: DataFrame, numeric, symbolic=(), k=23, trees=10, seed=1) -> "IntrusionModel":
-        feats = feature_stages(numeric, symbolic, k, seed).fit(train)
-        clf = fit_classifier(feats.transform(train), trees=trees, seed=seed)
+        # Every estimator makes several passes; keep the training rows and the
+        # derived features materialised while fitting, then release them.
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            feats = feature_stages(numeric, symbolic, k, seed).fit(train)
+            derived = feats.transform(train).select("label", FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                clf = fit_classifier(derived, trees=trees, seed=seed)
+            finally:
+                derived.unpersist()
+        finally:
+            train.unpersist()
         return cls(feats, clf)
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 import math
 
+from pyspark import StorageLevel
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
@@ -77,6 +79,15 @@ def conn_names_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return names_layout(read_table(spark, base_dir, "conn_names"))
 
 
+NAMES_SCHEMA_SQL = """
+WITH b AS (SELECT line_no, line FROM conn_names WHERE line_no <> (SELECT min(line_no) FROM conn_names)),
+p AS (SELECT line_no, trim(split_part(line, ':', 1)) AS column_name, trim(substr(line, instr(line, ':') + 1)) AS kind FROM b)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY line_no) - 1 AS INTEGER) AS position, column_name,
+       CASE kind WHEN 'continuous.' THEN 'float' WHEN 'symbolic.' THEN 'string' END AS data_type FROM p
+UNION ALL SELECT CAST((SELECT COUNT(*) FROM b) AS INTEGER), 'label', 'string'
+"""
+
+
 def conn_label_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Records per traffic label, rarest first, also written as headerless CSV."""
     counts = records(spark, base_dir).groupBy("label").agg(F.count(F.lit(1)).alias("count"))
@@ -544,7 +555,11 @@ def conn_cluster_features(spark: SparkSession, base_dir: str, k: int = 23, seed:
         StandardScaler(inputCol="x", outputCol="scaled", withMean=False, withStd=True),
         ClusterDistanceFeatures(inputCol="scaled", outputCol="cf", clusterCol="cluster", k=k, seed=seed),
     ])
-    model = pipeline.fit(v)
+    cached = v.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(cached)
+    finally:
+        cached.unpersist()
     target = out_dir or scratch_dir(spark, "conn_cluster_features")
     model.write().overwrite().save(f"{target}/model")
     feats = model.transform(v).select("conn_id", "label", vector_to_array("cf").alias("features"), "cluster")
@@ -752,3 +767,52 @@ def conn_scaler_save_load(spark: SparkSession, base_dir: str, out_dir: str | Non
     loaded = StandardScalerModel.load(f"{target}/fitted")
     report("conn_scaler_save_load", path=target)
     return loaded.transform(v).select("conn_id", vector_to_array("s").alias("scaled"))
+
+
+SCALER_SAVE_LOAD_SQL = f"""
+WITH v AS ({VECTOR_ASSEMBLE_SQL}),
+s AS (SELECT {', '.join(f'stddev_samp(features[{i + 1}]) AS s{i}' for i in range(N))} FROM v)
+SELECT conn_id,
+  [{', '.join(f'CASE WHEN coalesce(s{i}, 0) = 0 THEN 0.0 ELSE features[{i + 1}] / s{i} END' for i in range(N))}] AS scaled
+FROM v, s
+"""
+
+_LABELLED_X_SQL = f"SELECT r.conn_id, r.label, x.features FROM conn_records r JOIN ({VECTOR_ASSEMBLE_SQL}) x ON r.conn_id = x.conn_id"
+
+CENTROID_DISTANCES_SQL = f"""
+WITH v AS ({_LABELLED_X_SQL}),
+c AS (SELECT label, [{', '.join(f'avg(features[{i + 1}])' for i in range(N))}] AS centre FROM v WHERE label IS NOT NULL GROUP BY label),
+l AS (SELECT list(centre ORDER BY label) AS centres, list(label ORDER BY label) AS labels FROM c),
+d AS (SELECT v.conn_id, l.labels,
+        list_transform(l.centres, lambda c: list_sum(list_transform(range(1, {N + 1}), lambda i: (v.features[i] - c[i]) * (v.features[i] - c[i])))) AS distances
+      FROM v, l)
+SELECT conn_id, distances, labels[list_position(distances, list_min(distances))] AS nearest_label,
+       list_min(distances) AS min_distance FROM d
+"""
+
+PROTOCOL_ONE_HOT_SQL = """
+WITH f AS (SELECT protocol_type, COUNT(*) AS n FROM conn_records GROUP BY protocol_type),
+i AS (SELECT protocol_type, ROW_NUMBER() OVER (ORDER BY n DESC, protocol_type) - 1 AS idx FROM f),
+k AS (SELECT COUNT(*) AS k FROM f)
+SELECT r.conn_id, r.protocol_type, CAST(i.idx AS DOUBLE) AS protocol_index,
+       list_transform(range(0, k.k - 1), lambda s: CASE WHEN s = i.idx THEN 1.0 ELSE 0.0 END) AS protocol_vec
+FROM conn_records r JOIN i ON r.protocol_type = i.protocol_type, k
+"""
+
+CORR_MATRIX_SQL = f"""
+WITH v AS ({VECTOR_ASSEMBLE_SQL}),
+n AS (SELECT {'[' + ', '.join(f"'{c}'" for c in CONTINUOUS) + ']'} AS names),
+l AS (SELECT conn_id, unnest(range(1, {N + 1})) AS i, unnest(features) AS x FROM v),
+p AS (SELECT a.i, b.i AS j, corr(a.x, b.x) AS c, stddev_samp(a.x) AS sa, stddev_samp(b.x) AS sb
+      FROM l a JOIN l b ON a.conn_id = b.conn_id GROUP BY a.i, b.i)
+SELECT names[i] AS column_i, names[j] AS column_j,
+       CASE WHEN coalesce(sa, 0) = 0 OR coalesce(sb, 0) = 0 THEN NULL WHEN i = j THEN 1.0 ELSE c END AS corr
+FROM p, n
+"""
+
+DCT_SQL = f"""
+WITH v AS ({VECTOR_ASSEMBLE_SQL})
+SELECT conn_id, list_transform(range(0, {N}), lambda k: (CASE WHEN k = 0 THEN sqrt(1.0 / {N}) ELSE sqrt(2.0 / {N}) END)
+         * list_sum(list_transform(range(0, {N}), lambda m: features[m + 1] * cos(pi() * (m + 0.5) * k / {N})))) AS dct
+FROM v
+"""

@@ -45,6 +45,13 @@ def bio_ngrams(spark: SparkSession, base_dir: str, n: int = 6) -> DataFrame:
     return p.select("person_id", ngrams(whitespace_tokens("bio"), n).alias("ngrams"))
 
 
+BIO_NGRAMS_SQL = r"""
+WITH t AS (SELECT person_id, bio, regexp_split_to_array(regexp_replace(lower(bio), '\s+$', ''), '\s') AS toks FROM person_records)
+SELECT person_id, CASE WHEN bio IS NULL THEN NULL WHEN len(toks) < 6 THEN []
+       ELSE list_transform(range(1, len(toks) - 4), lambda i: array_to_string(toks[i:i + 5], ' ')) END AS ngrams FROM t
+"""
+
+
 def bio_hashing_tf(spark: SparkSession, base_dir: str, buckets: int = 1000) -> DataFrame:
     """Term counts per bio in 1,000 MurmurHash3 buckets, one row per used bucket."""
     p = _people(spark, base_dir).where(F.col("bio").isNotNull()).select("person_id", whitespace_tokens("bio").alias("tokens"))

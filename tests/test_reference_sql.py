@@ -9,6 +9,13 @@ from quarry.plans import connections as conn
 from quarry.plans import feed, installs, people, recommender, text
 
 CASES = [
+    (conn.conn_names_schema, conn.NAMES_SCHEMA_SQL),
+    (conn.conn_scaler_save_load, conn.SCALER_SAVE_LOAD_SQL),
+    (conn.conn_centroid_distances, conn.CENTROID_DISTANCES_SQL),
+    (conn.conn_protocol_one_hot, conn.PROTOCOL_ONE_HOT_SQL),
+    (conn.conn_corr_matrix, conn.CORR_MATRIX_SQL),
+    (conn.conn_dct, conn.DCT_SQL),
+    (text.bio_ngrams, text.BIO_NGRAMS_SQL),
     (conn.conn_label_counts, conn.LABEL_COUNTS_SQL),
     (conn.conn_cardinality, conn.CARDINALITY_SQL),
     (conn.conn_daily_partitions, conn.DAILY_PARTITIONS_SQL),
