@@ -11,8 +11,12 @@ IDENTITY = ["topic", "kpartition", "koffset"]
 
 
 def decode_dedup(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), the value decoded as UTF-8."""
-    return records.dropDuplicates(IDENTITY).select(*IDENTITY, "ts", F.col("value").cast("string").alias("line"))
+    """One row per (topic, partition, offset), the value decoded as UTF-8.
+
+    Redelivered records are identical copies, so a distinct over the
+    returned columns keeps exactly one per identity.
+    """
+    return records.select(*IDENTITY, "ts", F.col("value").cast("string").alias("line")).distinct()
 
 
 def feed_decode_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,8 +65,10 @@ SELECT device_id, hitop_id, hitop_id IN (SELECT hitop_id FROM app_catalog) AS in
 
 
 def _impressions(spark, base_dir):
-    # Copies share their sample_id; one row per impression.
-    return _samples(spark, base_dir).select("sample_id", "hitop_id", "label").dropDuplicates(["sample_id"])
+    # Rows sharing a sample_id are exact copies, so a distinct over the
+    # projected columns (a hash aggregate on keys only) leaves one row per
+    # impression.
+    return _samples(spark, base_dir).select("sample_id", "hitop_id", "label").distinct()
 
 
 def app_install_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +77,8 @@ def app_install_rate(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("impressions"),
         F.sum((F.col("label") == 1).cast("long")).alias("installs"),
     )
-    names = app_catalog_current(spark, base_dir).select("hitop_id", "name")
+    listing = _catalog(spark, base_dir).select("hitop_id", "listed_at", "sversion", "name")
+    names = current_catalog(listing).select("hitop_id", "name")
     return per_app.join(names, "hitop_id", "left").select(
         "hitop_id", "name", "impressions", "installs",
         (F.col("installs") / F.col("impressions")).alias("install_rate"),

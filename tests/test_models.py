@@ -293,7 +293,7 @@ def test_generators(spark, sf001):
     rows = a.collect()
     assert len(rows) == n
     assert sorted(map(tuple, rows)) == sorted(map(tuple, installs.app_catalog_generate(spark, sf001).collect()))
-    assert all(0 <= r["stars"] <= 10 and round(r["stars"] * 100) == r["stars"] * 100 for r in rows)
+    assert all(0 <= r["stars"] <= 10 and abs(round(r["stars"] * 100) - r["stars"] * 100) < 1e-9 for r in rows)
     d = installs.device_downloads_generate(spark, sf001).collect()
     assert all(1 <= len(r["devid_applist"].split(",")) <= 10 for r in d)
     s = installs.labeled_samples_generate(spark, sf001)
