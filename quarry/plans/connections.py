@@ -816,3 +816,14 @@ SELECT conn_id, list_transform(range(0, {N}), lambda k: (CASE WHEN k = 0 THEN sq
          * list_sum(list_transform(range(0, {N}), lambda m: features[m + 1] * cos(pi() * (m + 0.5) * k / {N})))) AS dct
 FROM v
 """
+
+
+def conn_scale_from_stats_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """conn_scale_from_stats through a vector-to-vector pandas UDF."""
+    import numpy as np
+
+    from ..functions.udfs import vector_udf
+
+    mean, std = np.ones(N), np.arange(1, N + 1, dtype=float)
+    scale = vector_udf(lambda v: (v - mean) / std)
+    return vectors(spark, base_dir).select("conn_id", scale("features").alias("standardised"))

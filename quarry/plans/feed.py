@@ -27,3 +27,21 @@ def feed_decode_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 FEED_DECODE_DEDUP_SQL = """
 SELECT DISTINCT topic, kpartition, koffset, ts, decode(value) AS line FROM feed_lines
 """
+
+
+def feed_word_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per word of the decoded lines, expanded by a table function
+    joined laterally, then counted per word."""
+    from ..functions.udfs import LineEvents
+
+    lines = read_table(spark, base_dir, "feed_lines").select(F.col("value").cast("string").alias("line"), "ts")
+    events = lines.lateralJoin(LineEvents(F.col("line").outer(), F.col("ts").outer()))
+    return events.groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
+
+
+FEED_WORD_EVENTS_SQL = """
+WITH l AS (SELECT decode(value) AS line FROM feed_lines),
+w AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []
+                        ELSE string_split(rtrim(line, ' '), ' ') END) AS session_id FROM l)
+SELECT session_id, COUNT(*) AS events FROM w GROUP BY session_id
+"""

@@ -250,3 +250,24 @@ def hive_managed_copy(spark: SparkSession, base_dir: str, table: str = "records"
 
 
 HIVE_MANAGED_COPY_SQL = "SELECT key, value FROM kv_pairs"
+
+
+# ----------------------------------------------- user-function extension points
+
+def people_locations_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """people_locations through a struct-returning pandas UDF."""
+    from ..functions.udfs import location
+
+    p = _people(spark, base_dir)
+    both = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return p.select("person_id", F.when(both, location("lat", "lon")).alias("location"))
+
+
+def people_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """person_records bound by name to a declared record type."""
+    from ..sources.typed import bind
+
+    return bind(_people(spark, base_dir), "name string, age bigint, job string, salary bigint")
+
+
+PEOPLE_TYPED_SQL = "SELECT name, age, job, salary FROM person_records"

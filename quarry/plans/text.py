@@ -107,3 +107,16 @@ def document_text_classifier(spark: SparkSession, base_dir: str, out_dir: str |
            commonest_share=commonest_share(train, "label"))
     out = model.transform(todo)
     return out.select("doc_id", vector_to_array("probability")[1].alias("probability"), "prediction")
+
+
+def bio_token_counts_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whitespace token count of bio_token_counts through a scalar pandas UDF."""
+    from ..functions.udfs import whitespace_token_count
+
+    return _people(spark, base_dir).select("person_id", whitespace_token_count("bio").alias("tokens"))
+
+
+BIO_TOKEN_COUNTS_UDF_SQL = r"""
+SELECT person_id, CAST(len(regexp_split_to_array(regexp_replace(lower(bio), '\s+$', ''), '\s')) AS INTEGER) AS tokens
+FROM person_records
+"""

@@ -36,6 +36,15 @@ def read_log_files(spark: SparkSession, folder: str, files_per_trigger: int | No
     return r.parquet(folder)
 
 
+def read_socket(spark: SparkSession, host: str, port: int, include_timestamp: bool = True) -> DataFrame:
+    """Stream text lines from a TCP socket, stamped on arrival, in the
+    (ts, line) layout of ``decode``. For tests and demos; not fault tolerant."""
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).option(
+        "includeTimestamp", include_timestamp).load()
+    ts = F.col("timestamp") if include_timestamp else F.current_timestamp()
+    return raw.select(ts.alias("ts"), F.col("value").alias("line"))
+
+
 def read_kafka(spark: SparkSession, servers: str, subscribe_type: str, topics: str) -> DataFrame:
     """Stream a Kafka topic set (``assign``, ``subscribe`` or
     ``subscribePattern``) in the message-log layout. Needs the Kafka

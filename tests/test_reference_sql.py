@@ -61,6 +61,11 @@ CASES = [
     (text.bio_token_counts, text.BIO_TOKEN_COUNTS_SQL),
     (text.bio_tfidf, text.BIO_TFIDF_SQL),
     (feed.feed_decode_dedup, feed.FEED_DECODE_DEDUP_SQL),
+    (feed.feed_word_events, feed.FEED_WORD_EVENTS_SQL),
+    (people.people_locations_udf, people.PEOPLE_LOCATIONS_SQL),
+    (people.people_typed, people.PEOPLE_TYPED_SQL),
+    (text.bio_token_counts_udf, text.BIO_TOKEN_COUNTS_UDF_SQL),
+    (conn.conn_scale_from_stats_udf, conn.SCALE_FROM_STATS_SQL),
 ]
 
 
