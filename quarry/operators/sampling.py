@@ -50,27 +50,51 @@ def stratified_exact(
 ) -> DataFrame:
     """Keep exactly ceil(f * n) rows of each stratum, without replacement.
 
-    Rows are ordered by (stratum, keyed uniform) with the global running
-    position (range partitioned, so a large stratum spans many tasks); a row is
-    kept when its position within its stratum is below the stratum's quota.
+    Each row gets a keyed uniform u; a stratum keeps its ``quota`` smallest
+    u. As u is uniform, the quota boundary lies within a narrow band around f
+    (eight standard deviations wide each side): one counting pass finds how
+    many rows fall below and inside the band, rows below are kept outright,
+    and only the band (about 16 sqrt(n) rows per stratum) is ranked exactly.
+    A stratum whose boundary misses the band is ranked whole, so the result
+    is exact either way.
     """
     spark = df.sparkSession
-    sizes = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).collect()
-    sizes = sorted((r[stratum], r["_n"]) for r in sizes if r[stratum] is not None)
-    start, quota, acc = {}, {}, 0
-    for value, n in sizes:
-        start[value] = acc
-        quota[value] = math.ceil(float(fractions.get(value, 0.0)) * n)
-        acc += n
-    bounds = spark.createDataFrame(
-        [(v, start[v], quota[v]) for v, _ in sizes],
-        f"{stratum} {df.schema[stratum].dataType.simpleString()}, _start long, _quota long",
-    )
-    ordered = running_totals(
-        df.where(F.col(stratum).isNotNull()).withColumn("_u", keyed_uniform(seed, *keys)),
-        [F.col(stratum).asc(), F.col("_u").asc()],
-    )
-    kept = ordered.join(F.broadcast(bounds), stratum).where(
-        F.col(POSITION) - F.col("_start") < F.col("_quota")
-    )
-    return kept.drop("_u", POSITION, "_start", "_quota")
+    drawn = df.where(F.col(stratum).isNotNull()).withColumn("_u", keyed_uniform(seed, *keys))
+    sizes = drawn.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).collect()
+    plan = []
+    for r in sizes:
+        n, f = r["_n"], float(fractions.get(r[stratum], 0.0))
+        quota = math.ceil(f * n)
+        sd = math.sqrt(max(f * (1.0 - f), 1e-12) / n)
+        plan.append((r[stratum], n, quota, max(0.0, f - 8 * sd - 1e-9), min(1.0, f + 8 * sd + 1e-9)))
+    dtype = df.schema[stratum].dataType.simpleString()
+    bands = spark.createDataFrame(plan, f"{stratum} {dtype}, _n long, _quota long, _lo double, _hi double")
+    marked = drawn.join(F.broadcast(bands), stratum)
+    counts = {r[stratum]: (r["_below"], r["_inside"]) for r in marked.groupBy(stratum).agg(
+        F.sum((F.col("_u") < F.col("_lo")).cast("long")).alias("_below"),
+        F.sum(((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))).cast("long")).alias("_inside"),
+    ).collect()}
+    rows = []
+    for value, n, quota, lo, hi in plan:
+        below, inside = counts.get(value, (0, 0))
+        if below <= quota <= below + inside:
+            rows.append((value, lo, hi, below, quota))
+        else:
+            rows.append((value, 0.0, 2.0, 0, quota))
+    cut = spark.createDataFrame(rows, f"{stratum} {dtype}, _lo double, _hi double, _below long, _quota long")
+    marked = drawn.join(F.broadcast(cut), stratum)
+    sure = marked.where(F.col("_u") < F.col("_lo"))
+    band = marked.where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
+    ranked = running_totals(band, [F.col(stratum).asc(), F.col("_u").asc()])
+    starts = band.groupBy(stratum).agg(F.count(F.lit(1)).alias("_m"))
+    order = [v for v, *_ in sorted(plan, key=lambda p: p[0])]
+    offsets, acc = [], 0
+    band_sizes = {r[stratum]: r["_m"] for r in starts.collect()}
+    for v in order:
+        offsets.append((v, acc))
+        acc += band_sizes.get(v, 0)
+    first = spark.createDataFrame(offsets, f"{stratum} {dtype}, _start long")
+    picked = ranked.join(F.broadcast(first), stratum).where(
+        F.col(POSITION) - F.col("_start") < F.col("_quota") - F.col("_below"))
+    cols = df.columns
+    return sure.select(*cols).unionByName(picked.select(*cols))

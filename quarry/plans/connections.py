@@ -37,6 +37,7 @@ from ..functions.vectors import (
 from ..models.distance import ClusterDistanceFeatures
 from ..models.intrusion import IntrusionModel, test_error
 from ..models.sgd import least_squares_gd
+from ..operators.checksum import fingerprint
 from ..operators.relational import distinct_values_per_column
 from ..operators.sampling import train_test
 from ..session import job_database, report, scratch_dir, stable_dir
@@ -746,10 +747,9 @@ def conn_indexed_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     # One pipeline with the same stages.
     pipe = Pipeline(stages=[label_idx, feat_idx, forest, decoder]).fit(train)
     single = pipe.transform(test).select("conn_id", "label", "predicted_label")
-    a = stepwise.select("conn_id", F.col("predicted_label").alias("p1"))
-    mismatches = single.join(a, "conn_id", "full").where(~F.col("predicted_label").eqNullSafe(F.col("p1"))).count()
-    if mismatches:
-        raise RuntimeError(f"stepwise and single-model predictions differ on {mismatches} rows")
+    cols = ["conn_id", "label", "predicted_label"]
+    if fingerprint(stepwise.select(*cols), cols) != fingerprint(single, cols):
+        raise RuntimeError("stepwise and single-model predictions differ")
     acc = accuracy(single, "label", "predicted_label")
     report("conn_indexed_forest", test_error=None if acc is None else 1.0 - acc, stepwise_agrees=True)
     return single

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import first_last, space_words
+from ..operators.checksum import fingerprint
 from ..session import job_database, report, scratch_dir
 from ..sources import catalog, jdbc
 from ..tables import read_table
@@ -182,11 +183,12 @@ def people_bucketed_table(spark: SparkSession, base_dir: str) -> DataFrame:
     p.write.mode("overwrite").partitionBy("favorite_color").bucketBy(42, "name").saveAsTable(second)
     back = spark.table(first).select("person_id", "name", "age", "favorite_color").checkpoint()
     other = spark.table(second).select("person_id", "name", "age", "favorite_color")
-    differ = back.exceptAll(other).count() + other.exceptAll(back).count()
+    cols = ["person_id", "name", "age", "favorite_color"]
+    same = fingerprint(back, cols) == fingerprint(other, cols)
     spark.sql(f"DROP TABLE IF EXISTS {first}")
     spark.sql(f"DROP TABLE IF EXISTS {second}")
-    if differ:
-        raise RuntimeError(f"bucketed tables differ in {differ} rows")
+    if not same:
+        raise RuntimeError("the bucketed tables hold different rows")
     return back
 
 
