@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c) -> Column:
@@ -54,6 +57,31 @@ def squared_distances(x, centres: Sequence[Sequence[float]]) -> Column:
     )
 
 
+def squared_distances_batched(x, centres: Sequence[Sequence[float]]) -> Column:
+    """The same distances computed on whole Arrow batches with NumPy.
+
+    For many centres and slots this is several times faster than the
+    element-wise expression; the centres travel with the function (model
+    sized).
+    """
+    c = np.asarray(centres, dtype=float)
+
+    def run(col: pd.Series) -> pd.Series:
+        valid = np.nonzero(col.notna().to_numpy())[0]
+        out = [None] * len(col)
+        if len(valid):
+            xs = np.stack(col.iloc[valid].to_numpy()).astype(float)
+            d = np.empty((xs.shape[0], c.shape[0]))
+            for j in range(c.shape[0]):
+                diff = xs - c[j]
+                d[:, j] = np.einsum("ij,ij->i", diff, diff)
+            for i, row in zip(valid, d):
+                out[i] = row
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(run, T.ArrayType(T.DoubleType()))(_col(x))
+
+
 def argmin(values) -> Column:
     """0-based position of the smallest element, ties to the lower position."""
     values = _col(values)

@@ -16,7 +16,7 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import functions as F
 
-from ..functions.vectors import argmin, squared_distances
+from ..functions.vectors import argmin, squared_distances_batched
 
 
 class _DistanceParams(HasInputCol, HasOutputCol):
@@ -40,7 +40,7 @@ class ClusterDistanceModel(Model, _DistanceParams, DefaultParamsReadable, Defaul
 
     def _transform(self, dataset):
         with_x = dataset.withColumn("_x", vector_to_array(F.col(self.getInputCol())))
-        with_d = with_x.withColumn("_d", squared_distances("_x", self.getCentres()))
+        with_d = with_x.withColumn("_d", squared_distances_batched("_x", self.getCentres()))
         cluster = argmin("_d")
         out = with_d.withColumn(self.getOrDefault(self.clusterCol), cluster).withColumn(
             self.getOutputCol(),

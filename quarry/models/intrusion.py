@@ -16,7 +16,7 @@ from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, Str
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from ..session import report
+from ..session import report, spread
 from .distance import ClusterDistanceFeatures
 
 FEATURES = "cluster_features"
@@ -57,7 +57,7 @@ class IntrusionModel:
     def fit(cls, train: DataFrame, numeric, symbolic=(), k=23, trees=10, seed=1) -> "IntrusionModel":
         # Every estimator makes several passes; keep the training rows and the
         # derived features materialised while fitting, then release them.
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             feats = feature_stages(numeric, symbolic, k, seed).fit(train)
             derived = feats.transform(train).select("label", FEATURES).persist(StorageLevel.MEMORY_AND_DISK)

@@ -33,6 +33,7 @@ from ..features import scaling
 from ..functions.random import keyed_normal
 from ..functions.vectors import (
     all_not_null, argmin, divide_unless_zero, l1_norm, max_abs, project, squared_distances,
+    squared_distances_batched,
 )
 from ..models.distance import ClusterDistanceFeatures
 from ..models.intrusion import IntrusionModel, test_error
@@ -40,7 +41,7 @@ from ..models.sgd import least_squares_gd
 from ..operators.checksum import fingerprint
 from ..operators.relational import distinct_values_per_column
 from ..operators.sampling import train_test
-from ..session import job_database, report, scratch_dir, stable_dir
+from ..session import job_database, report, scratch_dir, spread, stable_dir
 from ..sources.names_file import names_layout
 from ..tables import read_table
 
@@ -61,7 +62,7 @@ def _vec(df: DataFrame, col: str = "features", out: str = "x") -> DataFrame:
 
 
 def _labelled(spark, base_dir):
-    return vectors(spark, base_dir).where(F.col("label").isNotNull())
+    return spread(vectors(spark, base_dir).where(F.col("label").isNotNull()))
 
 
 def _split(df: DataFrame, seed: int = SPLIT_SEED):
@@ -523,7 +524,7 @@ def conn_centroid_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     means = sorted(means, key=lambda r: r["label"])
     labels = [r["label"] for r in means]
     centres = [[r[f"m{i}"] for i in range(N)] for r in means]
-    out = v.select("conn_id", squared_distances("features", centres).alias("distances"))
+    out = spread(v).select("conn_id", squared_distances_batched("features", centres).alias("distances"))
     names = F.array(*[F.lit(l) for l in labels])
     out = out.select(
         "conn_id", "distances",
@@ -556,6 +557,7 @@ def conn_cluster_features(spark: SparkSession, base_dir: str, k: int = 23, seed:
         StandardScaler(inputCol="x", outputCol="scaled", withMean=False, withStd=True),
         ClusterDistanceFeatures(inputCol="scaled", outputCol="cf", clusterCol="cluster", k=k, seed=seed),
     ])
+    v = spread(v)
     cached = v.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = pipeline.fit(cached)

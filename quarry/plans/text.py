@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..evaluation.multiclass import accuracy, commonest_share
 from ..functions.text import ngrams, whitespace_tokens, word_tokens
-from ..session import report, scratch_dir
+from ..session import report, scratch_dir, spread
 from ..tables import read_table
 
 
@@ -92,8 +92,8 @@ def document_text_classifier(spark: SparkSession, base_dir: str, out_dir: str |
     documents, stored as one model, scoring the unlabelled documents."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
-    train = docs.join(labels, "doc_id")
-    todo = docs.join(labels, "doc_id", "left_anti")
+    train = spread(docs.join(labels, "doc_id"))
+    todo = spread(docs.join(labels, "doc_id", "left_anti"))
     pipeline = Pipeline(stages=[
         Tokenizer(inputCol="text", outputCol="words"),
         HashingTF(numFeatures=1000, inputCol="words", outputCol="features"),

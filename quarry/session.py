@@ -71,3 +71,16 @@ def job_database(spark: SparkSession) -> str:
     location = f"{checkpoint_root(spark)}/quarry/catalog/{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def spread(df):
+    """Rebalance a table that arrives in fewer partitions than the cluster
+    runs tasks (a few large files, say) before iterative or CPU-heavy work.
+
+    A table that already has enough partitions is returned unchanged, so
+    this never adds a shuffle to a well-partitioned input.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
