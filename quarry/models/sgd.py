@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import sigmoid
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, materialize
 
 BROADCAST_ROWS = 2_000_000
 
@@ -149,8 +149,8 @@ def sparse_logistic_gd(rows: DataFrame, indices: str, label: str, size: int,
         F.count(F.lit(1)).cast("double").alias("cnt")
     )
     # Cut the lineage once; ids assigned before the checkpoint stay fixed.
-    grouped = grouped.withColumn("gid", F.monotonically_increasing_id()).repartition(parts, "gid").checkpoint()
-    long = grouped.select("gid", F.explode("idx_list").alias("index")).repartition(parts, "gid").checkpoint()
+    grouped = materialize(grouped.withColumn("gid", F.monotonically_increasing_id()).repartition(parts, "gid"))
+    long = materialize(grouped.select("gid", F.explode("idx_list").alias("index")).repartition(parts, "gid"))
     lines = grouped.select("gid", "y", "cnt")
     n = lines.agg(F.sum("cnt")).first()[0] or 0.0
 
@@ -167,7 +167,8 @@ def sparse_logistic_gd(rows: DataFrame, indices: str, label: str, size: int,
         grad = long.join(resid, "gid").groupBy("index").agg(F.sum("r").alias("g"))
         weights = weights.join(grad, "index", "left").select(
             "index", (F.col("weight") - F.lit(rate / n) * F.coalesce(F.col("g"), F.lit(0.0))).alias("weight")
-        ).checkpoint()
+        )
+        weights = materialize(weights)
     return weights
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ensure_checkpoint_dir
+from ..session import materialize
 
 POSITION = "_row"
 
@@ -68,8 +68,7 @@ def running_totals(
     # Materialise the numbered rows once (reliable checkpoint on shared
     # storage): partition numbers seen inside a task depend on the plan that
     # consumes the rows, so both consumers below must read the same copy.
-    ensure_checkpoint_dir(spark)
-    local = ranged.mapInPandas(_local_totals(list(sum_cols)), T.StructType(fields)).checkpoint()
+    local = materialize(ranged.mapInPandas(_local_totals(list(sum_cols)), T.StructType(fields)))
 
     per_part = local.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import first_last, space_words
 from ..operators.checksum import fingerprint
-from ..session import job_database, report, scratch_dir
+from ..session import job_database, materialize, report, scratch_dir
 from ..sources import catalog, jdbc
 from ..tables import read_table
 
@@ -181,7 +181,7 @@ def people_bucketed_table(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _people(spark, base_dir).select("person_id", "name", "age", "favorite_color")
     p.write.mode("overwrite").bucketBy(42, "name").sortBy("age").saveAsTable(first)
     p.write.mode("overwrite").partitionBy("favorite_color").bucketBy(42, "name").saveAsTable(second)
-    back = spark.table(first).select("person_id", "name", "age", "favorite_color").checkpoint()
+    back = materialize(spark.table(first).select("person_id", "name", "age", "favorite_color"))
     other = spark.table(second).select("person_id", "name", "age", "favorite_color")
     cols = ["person_id", "name", "age", "favorite_color"]
     same = fingerprint(back, cols) == fingerprint(other, cols)
@@ -206,7 +206,7 @@ def jdbc_round_trip(spark: SparkSession, base_dir: str, url: str | None = None)
     jdbc.write_table(p, target, "people", column_types="name VARCHAR(1024)")
     back = jdbc.read_table(spark, target, "people", custom_schema="person_id DECIMAL(38, 0), name STRING")
     # The database lives in this process only; keep the rows read.
-    return back.checkpoint()
+    return materialize(back)
 
 
 JDBC_ROUND_TRIP_SQL = "SELECT CAST(person_id AS DECIMAL(38, 0)) AS person_id, name FROM person_records"

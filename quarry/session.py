@@ -84,3 +84,18 @@ def spread(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return the copy.
+
+    The rows are persisted while the checkpoint is written so the plan runs
+    once (a bare checkpoint computes it for the count and again for the
+    write); the cached copy is released once the files exist.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

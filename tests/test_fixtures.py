@@ -189,3 +189,25 @@ def test_names_layout(spark):
     bad = spark.createDataFrame([(0, "h"), (1, "x: weird.")], "line_no int, line string")
     with pytest.raises(Exception, match="names line 1"):
         names_layout(bad).collect()
+
+
+def test_slice_rejects_overlap():
+    from quarry.features.scaling import slice_slots
+
+    with pytest.raises(ValueError):
+        slice_slots("features", ["a", "b", "c"], [0], ["a"])
+
+
+def test_malformed_lines_fail_fast(spark, tmp_path):
+    from quarry.sources.text import name_age_typed, ratings_csv
+
+    # Lines made up for the test; the last one is deliberately malformed.
+    bad = tmp_path / "ratings.txt"
+    bad.write_text("1,2,3.5\n4,5,oops\n")
+    with pytest.raises(Exception):
+        ratings_csv(spark, str(bad)).collect()
+    lines = spark.createDataFrame([(" Ann , 31",), ("Bob, x1",)], "value string")
+    with pytest.raises(Exception):
+        name_age_typed(lines).collect()
+    good = spark.createDataFrame([(" Ann Lee , 31",)], "value string")
+    assert [tuple(r) for r in name_age_typed(good).collect()] == [("Ann Lee", 31)]

@@ -341,3 +341,23 @@ def test_ngrams_count(spark, sf001):
 
 def test_label_constant():
     assert NORMAL == "normal."
+
+
+def test_daily_partitions_read_back(spark, sf001):
+    from quarry.session import job_database
+
+    counts = conn.conn_daily_partitions(spark, sf001, table="conn_daily_check")
+    stored = spark.table(f"{job_database(spark)}.conn_daily_check")
+    records = conn.records(spark, sf001)
+    assert stored.columns == records.columns + ["capture_date"]
+    assert stored.drop("capture_date").exceptAll(records).count() == 0
+    assert records.exceptAll(stored.drop("capture_date")).count() == 0
+    assert sum(r["rows"] for r in counts.collect()) == records.count()
+
+
+def test_managed_copy_twice_same_rows(spark, sf001):
+    from quarry.plans import people
+
+    first = sorted(map(tuple, people.hive_managed_copy(spark, sf001, table="records_check").collect()))
+    second = sorted(map(tuple, people.hive_managed_copy(spark, sf001, table="records_check").collect()))
+    assert first == second and len(first) == conn.read_table(spark, sf001, "kv_pairs").count()
