@@ -358,6 +358,6 @@ def test_daily_partitions_read_back(spark, sf001):
 def test_managed_copy_twice_same_rows(spark, sf001):
     from quarry.plans import people
 
-    first = sorted(map(tuple, people.hive_managed_copy(spark, sf001, table="records_check").collect()))
-    second = sorted(map(tuple, people.hive_managed_copy(spark, sf001, table="records_check").collect()))
+    first = sorted(map(tuple, people.hive_managed_copy(spark, sf001, table="records_check").collect()), key=repr)
+    second = sorted(map(tuple, people.hive_managed_copy(spark, sf001, table="records_check").collect()), key=repr)
     assert first == second and len(first) == conn.read_table(spark, sf001, "kv_pairs").count()
