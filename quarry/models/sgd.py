@@ -12,10 +12,11 @@ Three forms share that rule:
 * dense losses with a data-dependent branch (logistic, hinge): identical
   (x, y) rows are first collapsed into weighted rows, then each step is one
   aggregation over that (cached) table.
-* sparse 0/1 rows (multi-hot): weights live in a table keyed by slot; each
-  step joins the long (row, slot) form to the weights, sums margins per row
-  and gradients per slot. The weight table is broadcast only while its row
-  count is under a checked limit.
+* sparse 0/1 rows (multi-hot): while the weight vector is under a checked
+  slot count it is broadcast and each task returns per-slot partial
+  gradients, summed by one aggregation per step; beyond the limit the
+  weights are a table keyed by slot, joined to the long (row, slot) form,
+  with margins summed per row and gradients per slot.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import sigmoid
-from ..session import ensure_checkpoint_dir, materialize
+from ..session import materialize
 
 BROADCAST_ROWS = 2_000_000
 
@@ -135,32 +137,84 @@ def dense_gd(df: DataFrame, features: Sequence[Column], label: Column, loss: str
         compact.unpersist()
 
 
+def _line_margins(w: np.ndarray, idx_lists: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lens = idx_lists.map(len).to_numpy()
+    flat = np.concatenate(idx_lists.to_numpy()).astype(np.int64) if len(idx_lists) else np.zeros(0, np.int64)
+    sums = np.bincount(np.repeat(np.arange(len(lens)), lens), weights=w[flat], minlength=len(lens))
+    return sums, flat, lens
+
+
+def _partial_gradients(weights_bc, size: int):
+    def run(batches):
+        w = weights_bc.value
+        acc = np.zeros(size)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            m, flat, lens = _line_margins(w, pdf["idx_list"])
+            r = pdf["cnt"].to_numpy() * (1.0 / (1.0 + np.exp(-m)) - pdf["y"].to_numpy())
+            acc += np.bincount(flat, weights=np.repeat(r, lens), minlength=size)
+        nz = np.nonzero(acc)[0]
+        yield pd.DataFrame({"index": nz.astype(np.int32), "g": acc[nz]})
+    return run
+
+
 def sparse_logistic_gd(rows: DataFrame, indices: str, label: str, size: int,
                        steps: int, step: float) -> DataFrame:
     """Logistic regression on 0/1 rows given as sorted slot arrays.
 
     Returns a table ``(index int, weight double)`` with one row per slot.
-    Identical rows are collapsed with a count first.
+    Identical rows are collapsed with a count first. While the weight vector
+    is under ``BROADCAST_ROWS`` slots it is broadcast to the tasks, which
+    return per-slot partial gradients (NumPy over Arrow batches) summed by
+    one aggregation per step; beyond that the weights stay a table joined to
+    the long (row, slot) form.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     grouped = rows.groupBy(F.col(indices).alias("idx_list"), F.col(label).cast("double").alias("y")).agg(
         F.count(F.lit(1)).cast("double").alias("cnt")
     )
+    if size <= BROADCAST_ROWS:
+        return _broadcast_gd(grouped.repartition(parts), size, steps, step)
+    return _joined_gd(grouped, parts, size, steps, step)
+
+
+def _broadcast_gd(grouped: DataFrame, size: int, steps: int, step: float) -> DataFrame:
+    spark = grouped.sparkSession
+    lines = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = lines.agg(F.sum("cnt")).first()[0] or 0.0
+        w = np.zeros(size)
+        for t in range(1, steps + 1):
+            rate = step / math.sqrt(t)
+            bc = spark.sparkContext.broadcast(w)
+            try:
+                partial = lines.mapInPandas(_partial_gradients(bc, size), "index int, g double")
+                rows = partial.groupBy("index").agg(F.sum("g").alias("g")).collect()
+            finally:
+                bc.destroy()
+            g = np.zeros(size)
+            for r in rows:
+                g[r["index"]] = r["g"]
+            w = w - (rate / n) * g
+    finally:
+        lines.unpersist()
+    table = pd.DataFrame({"index": np.arange(size, dtype=np.int32), "weight": w})
+    return spark.createDataFrame(table, "index int, weight double")
+
+
+def _joined_gd(grouped: DataFrame, parts: int, size: int, steps: int, step: float) -> DataFrame:
+    spark = grouped.sparkSession
     # Cut the lineage once; ids assigned before the checkpoint stay fixed.
     grouped = materialize(grouped.withColumn("gid", F.monotonically_increasing_id()).repartition(parts, "gid"))
     long = materialize(grouped.select("gid", F.explode("idx_list").alias("index")).repartition(parts, "gid"))
     lines = grouped.select("gid", "y", "cnt")
     n = lines.agg(F.sum("cnt")).first()[0] or 0.0
-
-    def side(w):
-        return F.broadcast(w) if size <= BROADCAST_ROWS else w
-
     weights = spark.range(size).select(F.col("id").cast("int").alias("index"), F.lit(0.0).alias("weight"))
     for t in range(1, steps + 1):
         rate = step / math.sqrt(t)
-        margin = long.join(side(weights), "index").groupBy("gid").agg(F.sum("weight").alias("m"))
+        margin = long.join(weights, "index").groupBy("gid").agg(F.sum("weight").alias("m"))
         resid = lines.join(margin, "gid", "left").select(
             "gid", (F.col("cnt") * (sigmoid(F.coalesce(F.col("m"), F.lit(0.0))) - F.col("y"))).alias("r")
         )
