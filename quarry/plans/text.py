@@ -90,9 +90,10 @@ FROM tf JOIN d ON tf.term = d.term, n
 def document_text_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hashed word counts and logistic regression fitted on labelled
     documents, stored as one model, scoring the unlabelled documents."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
-    train = spread(docs.join(labels, "doc_id"))
+    # Fitted on documents with a known label; scored: documents without a labels row.
+    train = spread(docs.join(labels.where(F.col("label").isNotNull()), "doc_id"))
     todo = spread(docs.join(labels, "doc_id", "left_anti"))
     pipeline = Pipeline(stages=[
         Tokenizer(inputCol="text", outputCol="words"),
