@@ -27,10 +27,13 @@ def feature_stages(numeric: Sequence[str], symbolic: Sequence[str] = (), k: int
     assemble with the numeric ones, scale by sample standard deviation without
     centring, and append squared distances to k centres plus the cluster."""
     stages, assembled = [], list(numeric)
-    for c in symbolic:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_index", outputCol=f"{c}_vec", dropLast=True, handleInvalid="keep"))
-        assembled.append(f"{c}_vec")
+    if symbolic:
+        # One multi-column indexer and encoder: one pass over the data each.
+        idx = [f"{c}_index" for c in symbolic]
+        vec = [f"{c}_vec" for c in symbolic]
+        stages.append(StringIndexer(inputCols=list(symbolic), outputCols=idx, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
+        assembled.extend(vec)
     stages.append(VectorAssembler(inputCols=assembled, outputCol="raw_features"))
     stages.append(StandardScaler(inputCol="raw_features", outputCol="scaled_features", withMean=False, withStd=True))
     stages.append(ClusterDistanceFeatures(inputCol="scaled_features", outputCol=FEATURES, clusterCol="cluster", k=k, seed=seed))
