@@ -50,10 +50,12 @@ N = len(CONTINUOUS)
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All connection records."""
     return read_table(spark, base_dir, "conn_records")
 
 
 def vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete records with their 34-slot continuous vector (conn_id, label, features)."""
     return connection_vectors(records(spark, base_dir))
 
 
@@ -186,6 +188,7 @@ SELECT conn_id, [{', '.join(f'(features[{i + 1}] - 1.0) / {i + 1}.0' for i in ra
 
 
 def conn_min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each slot rescaled to [0, 1] by its minimum and maximum; a constant slot gives 0.5."""
     v = vectors(spark, base_dir)
     st = scaling.slot_stats(v, "features", N, ["min", "max"])
     return v.select("conn_id", scaling.min_max_scale("features", st["min"], st["max"]).alias("rescaled"))
@@ -201,6 +204,7 @@ FROM v, s
 
 
 def conn_max_abs_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each slot divided by its largest magnitude; an all-zero slot gives 0.0."""
     v = vectors(spark, base_dir)
     st = scaling.slot_stats(v, "features", N, ["maxabs"])
     return v.select("conn_id", scaling.max_abs_scale("features", st["maxabs"]).alias("maxabs"))
