@@ -8,6 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def own_exchange(aggregate: DataFrame, *keys: str) -> DataFrame:
+    """An aggregate made ready to be joined, by its keys, to a table with hot keys.
+
+    A join right after a group-by on the same keys reuses its partitioning,
+    and adaptive execution can't split the partition of a hot key then. Passing
+    the keys through an expression hides that partitioning, so the join gets
+    exchanges of its own, whose skewed partitions are split at run time
+    whatever share of the rows a key holds. The price is one more shuffle of
+    the aggregate, which has one row for each key.
+    """
+    kinds = dict(aggregate.dtypes)
+    hidden = {
+        k: F.concat(F.col(k), F.lit("")) if kinds[k] == "string" else F.bitwise_not(F.bitwise_not(F.col(k)))
+        for k in keys
+    }
+    return aggregate.withColumns(hidden)
+
+
 def attach_group_count(df: DataFrame, key: str, name: str = "group_count") -> DataFrame:
     """Attach to each row the number of rows sharing its key.
 
