@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from quarry.llm.common import one_per_process
 
@@ -17,6 +17,9 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 # Pieces that a pattern with white space inside its matches would join.
 _PROBES = (" a", "a b", " 1", " .", "a ", "\n\n", " é", ". .", "  ")
 _ID = np.dtype("<u4")
+# Latin letters, then marks: two tokenizer words at most. Their lower case
+# doesn't depend on the letters around them.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,;:!?%&*#$)]*)")
 
 
 def read_tokenizer(path: str) -> str:
@@ -46,10 +49,12 @@ class TextEncoder:
 
     Ids are little-endian unsigned 32-bit integers in ``bytes``. Where the
     tokenizer splits at white space, each different word is encoded once and
-    remembered; new words of a text are encoded together.
+    remembered. Of plain words with marks behind them the letters are kept
+    apart, in lower case if the tokenizer lowers them, so that all forms of a
+    word share one entry; new ones of a text are encoded in one call.
     """
 
-    LIMIT = 700_000
+    WORDS, STEMS = 400_000, 1_300_000  # entries held, about 70 and 250 MB
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -57,10 +62,15 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.by_word = splits_at_white_space(spec)
         self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
         self.plain = self.tokenizer.decoder is None
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        bar = self.tokenizer.encode("|", add_special_tokens=False).ids
-        self.bar = bar[0] if len(bar) == 1 else None
+        suffix = (json.loads(spec).get("model") or {}).get("end_of_word_suffix")
+        # Tokens that end a run of letters; without such marks stems aren't kept apart.
+        self.ends = np.zeros(max(self.tokens) + 1, bool)
+        self.ends[[i for i, t in self.tokens.items() if suffix and t.endswith(suffix)]] = True
+        self.lowers = self._whole("WORD") == self._whole("word")
+        self.stemmer = self._lean(spec)
 
     @classmethod
     def live(cls, spec: str) -> TextEncoder:
@@ -69,29 +79,61 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
 
+    def _lean(self, spec: str) -> Tokenizer:
+        """The tokenizer without the steps that leave lower-case Latin words
+        alone, which take longer than the encoding itself."""
+        lean = Tokenizer.from_str(spec)
+        lean.no_truncation()
+        lean.no_padding()
+        lean.normalizer = normalizers.Sequence([])
+        lean.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        probe = "the straße où était une niñez žluť kůň".split()
+        same = self.lowers and lean.encode(" ".join(probe), add_special_tokens=False).ids == self.tokenizer.encode(
+            " ".join(probe), add_special_tokens=False
+        ).ids
+        return lean if same else self.tokenizer
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        ids = np.array(self.stemmer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, _ID)
+        start, data = 0, ids.tobytes()
+        for stem, end in zip(stems, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
+            self.stems[stem] = data[start:end]
+            start = end
+
     def _learn(self, words: set[str]) -> None:
-        """Encode new words in one call, a bar between each two."""
-        joint = [w for w in words if "|" not in w] if self.bar is not None else []
-        if joint:
-            ids = np.array(self.tokenizer.encode(" | ".join(joint), add_special_tokens=False).ids, _ID)
-            start, data = 0, ids.tobytes()
-            for word, end in zip(joint, [*(4 * np.flatnonzero(ids == self.bar)).tolist(), len(data)], strict=True):
-                self.words[word] = data[start:end]
-                start = end + 4
-        for word in words.difference(joint):
-            self.words[word] = self._whole(word)
+        parts = {}
+        if self.ends.any():
+            for word in words:
+                if found := _PLAIN.fullmatch(word):
+                    stem, marks = found.groups()
+                    parts[word] = (stem.lower() if self.lowers else stem, marks)
+        if new := list({s for s, _ in parts.values() if s not in self.stems}):
+            self._learn_stems(new)
+        for word in words:
+            if word not in parts:
+                self.words[word] = self._whole(word)
+                continue
+            stem, marks = parts[word]
+            if marks and marks not in self.stems:
+                self.stems[marks] = self._whole(marks)
+            self.words[word] = self.stems[stem] + self.stems[marks] if marks else self.stems[stem]
 
     def encode(self, text: str) -> bytes:
         if not self.by_word or _SEPARATORS.search(text):
             return self._whole(text)
-        if len(self.words) > self.LIMIT:
+        if len(self.words) > self.WORDS:
             self.words.clear()
+        if len(self.stems) > self.STEMS:
+            self.stems.clear()
         words = text.split()
         parts = list(map(self.words.get, words))
-        if None in parts:
-            self._learn({w for w, p in zip(words, parts, strict=True) if p is None})
-            parts = map(self.words.__getitem__, words)
-        return b"".join(parts)
+        try:
+            return b"".join(parts)
+        except TypeError:  # some words are new
+            self._learn({w for w, p in zip(words, parts) if p is None})
+            return b"".join(map(self.words.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
         """The text the tokenizer makes of the ids, special tokens included."""

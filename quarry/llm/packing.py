@@ -29,12 +29,17 @@ def cut_places(tokens: np.ndarray, ends: np.ndarray, stops: np.ndarray, sentence
     Document ends cost nothing, sentence ends a little, and places inside
     sentences of over ``STEP`` tokens more.
     """
-    places = np.unique(np.concatenate([[0], np.flatnonzero(np.isin(tokens, stops)) + 1, ends]))
-    gaps = np.diff(places)
-    inside = [np.arange(places[i] + STEP, places[i + 1], STEP) for i in np.flatnonzero(gaps > STEP)]
-    every = np.unique(np.concatenate([places, *inside]))
-    cost = np.where(np.isin(every, places), sentence_cost, word_cost)
-    cost[np.isin(every, ends)] = 0.0
+    kind = np.zeros(len(tokens) + 1, np.int8)  # 1: inside a sentence, 2: its end, 3: a document's end
+    for stop in stops:
+        kind[1:][tokens == stop] = 2
+    kind[ends] = 3
+    kind[0] = 3
+    places = np.flatnonzero(kind)
+    for i in np.flatnonzero(np.diff(places, append=len(tokens)) > STEP):
+        end = places[i + 1] if i + 1 < len(places) else len(tokens)
+        kind[places[i] + STEP : end : STEP] = 1
+    every = np.flatnonzero(kind)
+    cost = np.array([0.0, word_cost, sentence_cost, 0.0])[kind[every]]
     return every, cost
 
 
