@@ -48,52 +48,40 @@ class ChunkEncoder:
 
     def __init__(self, spec: str):
         self.encoder = TextEncoder(spec)
-        self.chunks: dict[str, tuple[str, bytes | None, str]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.held = self.encoded = self.reused = 0
 
     @classmethod
     def live(cls, spec: str) -> ChunkEncoder:
         return one_per_process("chunks", spec, lambda: cls(spec))
 
-    def _chunk(self, chunk: str) -> tuple[str, bytes | None, str]:
-        """Head before the first white space, ids of the middle, tail after
-        the last; no ids if the chunk has no white space."""
-        found = self.chunks.get(chunk)
-        if found is not None:
-            self.reused += 1
-            return found
-        words = chunk.split(None, 1) if not chunk[:1].isspace() else ["", chunk]
-        if len(words) < 2 and not chunk[-1:].isspace():
-            found = (chunk, None, "")
-        else:
-            head, rest = words if len(words) == 2 else (words[0], "")
-            last = rest.rsplit(None, 1)
-            tail = last[-1] if last and not rest[-1:].isspace() else ""
-            middle = rest[: len(rest) - len(tail)]
-            found = (head, self.encoder.encode(middle), tail)
-        if self.held > self.HELD_CHARACTERS:
-            self.chunks.clear()
-            self.held = 0
-        self.chunks[chunk] = found
-        self.held += len(chunk)
-        self.encoded += 1
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if not self.encoder.by_word:
-            return self.encoder.encode(text)
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, not to tokenizers
-            return self.encoder.encode(text)
-        out, join, last = [], "", 0
+    def _cut(self, text: str) -> list[str]:
+        """Pieces of a text that can be encoded apart: insides of chunks, and
+        what lies around their joins."""
+        if not self.encoder.by_word or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return [text]  # white space doesn't end the tokens there
+        pieces, join, last = [], "", 0
         for cut in content_cuts(text):
-            head, ids, tail = self._chunk(text[last:cut])
-            last = cut
+            chunk, last = text[last:cut], cut
+            head = "" if chunk[0].isspace() else chunk.split(None, 1)[0]
+            tail = "" if chunk[-1].isspace() else chunk.rsplit(None, 1)[-1]
             join += head
-            if ids is not None:
-                out += (self.encoder.encode(join), ids)
+            if len(head) < len(chunk):
+                pieces += (join, chunk[len(head) : len(chunk) - len(tail)])
                 join = tail
-        out.append(self.encoder.encode(join))
-        return b"".join(out)
+        return [*pieces, join]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if self.held > self.HELD_CHARACTERS:
+            self.pieces.clear()
+            self.held = 0
+        cut = [self._cut(t) for t in texts]
+        new = [p for p in dict.fromkeys(p for pieces in cut for p in pieces) if p not in self.pieces]
+        self.pieces.update(zip(new, self.encoder.encode(pa.array(new, pa.string()))))
+        self.held += sum(map(len, new))
+        self.encoded += len(new)
+        self.reused += sum(map(len, cut)) - len(new)
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -115,7 +103,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder = ChunkEncoder.live(spec.value)
         for batch in batches:
             for part in slices(batch):
-                ids = [encoder.encode(t) for t in texts(part.column(1))]
+                ids = encoder.encode(texts(part.column(1)))
                 decoded = [encoder.encoder.decode(i) for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],

@@ -1,4 +1,4 @@
-"""Exact token ids of whole texts, with the work shared between equal words."""
+"""Exact token ids of whole texts, with each different word encoded once."""
 
 from __future__ import annotations
 
@@ -7,19 +7,21 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from quarry.llm.common import one_per_process
 
-# Characters that str.split takes for white space and tokenizer patterns don't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+# Characters that splitting takes for white space and tokenizer patterns don't.
+_SEPARATORS = "[\x1c-\x1f]"
 # Pieces that a pattern with white space inside its matches would join.
 _PROBES = (" a", "a b", " 1", " .", "a ", "\n\n", " é", ". .", "  ")
 _ID = np.dtype("<u4")
 # Latin letters, then marks: two tokenizer words at most. Their lower case
 # doesn't depend on the letters around them.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,;:!?%&*#$)]*)")
+_PLAIN = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)(?P<marks>[.,;:!?%&*#$)]*)$"
 
 
 def read_tokenizer(path: str) -> str:
@@ -44,40 +46,63 @@ def splits_at_white_space(spec: str) -> bool:
     return not any(re.search(r"\s", m.group()) for p in _PROBES for m in regex.finditer(pattern, p))
 
 
+class Spans:
+    """Runs of numbers of different lengths, one behind the other."""
+
+    def __init__(self, values: np.ndarray, lengths: np.ndarray):
+        self.values, self.lengths = values, lengths
+
+    def take(self, rows: np.ndarray) -> Spans:
+        """The runs of ``rows``, in that order."""
+        lengths = self.lengths[rows]
+        shift = (np.cumsum(self.lengths) - self.lengths)[rows] - (np.cumsum(lengths) - lengths)
+        return Spans(self.values[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths)
+
+    def joined(self, sizes: np.ndarray) -> Spans:
+        """Each next ``sizes`` runs as one."""
+        ends = np.concatenate([[0], np.cumsum(self.lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
+        return Spans(self.values, np.diff(ends))
+
+    @classmethod
+    def of(cls, runs: list[list[int]]) -> Spans:
+        flat = np.array([i for run in runs for i in run], _ID)
+        return cls(flat, np.array([len(run) for run in runs], np.int64))
+
+    def __add__(self, other: Spans) -> Spans:
+        return Spans(np.concatenate([self.values, other.values]), np.concatenate([self.lengths, other.lengths]))
+
+
 class TextEncoder:
     """Encodes whole texts as the tokenizer itself does, without special tokens.
 
     Ids are little-endian unsigned 32-bit integers in ``bytes``. Where the
-    tokenizer splits at white space, each different word is encoded once and
-    remembered. Of plain words with marks behind them the letters are kept
-    apart, in lower case if the tokenizer lowers them, so that all forms of a
-    word share one entry; new ones of a text are encoded in one call.
+    tokenizer splits at white space, the different words of many texts are
+    found first and each is encoded once. Of plain words with marks behind
+    them the letters are kept apart, in lower case if the tokenizer lowers
+    them, so that all forms of a word are encoded as one.
     """
 
-    WORDS, STEMS = 400_000, 1_300_000  # entries held, about 70 and 250 MB
-
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = splits_at_white_space(spec)
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
         self.plain = self.tokenizer.decoder is None
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        suffix = (json.loads(spec).get("model") or {}).get("end_of_word_suffix")
+        self.lowers = self._ids("WORD") == self._ids("word")
         # Tokens that end a run of letters; without such marks stems aren't kept apart.
+        suffix = (json.loads(spec).get("model") or {}).get("end_of_word_suffix")
         self.ends = np.zeros(max(self.tokens) + 1, bool)
-        self.ends[[i for i, t in self.tokens.items() if suffix and t.endswith(suffix)]] = True
-        self.lowers = self._whole("WORD") == self._whole("word")
+        if suffix and self._ids("word,") == self._ids("word") + self._ids(","):
+            self.ends[[i for i, t in self.tokens.items() if t.endswith(suffix)]] = True
         self.stemmer = self._lean(spec)
 
     @classmethod
     def live(cls, spec: str) -> TextEncoder:
         return one_per_process("encoder", spec, lambda: cls(spec))
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _lean(self, spec: str) -> Tokenizer:
         """The tokenizer without the steps that leave lower-case Latin words
@@ -89,51 +114,50 @@ class TextEncoder:
         lean.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
-        probe = "the straße où était une niñez žluť kůň".split()
-        same = self.lowers and lean.encode(" ".join(probe), add_special_tokens=False).ids == self.tokenizer.encode(
-            " ".join(probe), add_special_tokens=False
-        ).ids
+        probe = "the straße où était une niñez žluť kůň"
+        same = self.lowers and lean.encode(probe, add_special_tokens=False).ids == self._ids(probe)
         return lean if same else self.tokenizer
 
-    def _learn_stems(self, stems: list[str]) -> None:
+    def _stems(self, stems: list[str]) -> Spans:
+        if not stems:
+            return Spans.of([])
         ids = np.array(self.stemmer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, _ID)
-        start, data = 0, ids.tobytes()
-        for stem, end in zip(stems, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
-            self.stems[stem] = data[start:end]
-            start = end
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {}
-        if self.ends.any():
-            for word in words:
-                if found := _PLAIN.fullmatch(word):
-                    stem, marks = found.groups()
-                    parts[word] = (stem.lower() if self.lowers else stem, marks)
-        if new := list({s for s, _ in parts.values() if s not in self.stems}):
-            self._learn_stems(new)
-        for word in words:
-            if word not in parts:
-                self.words[word] = self._whole(word)
-                continue
-            stem, marks = parts[word]
-            if marks and marks not in self.stems:
-                self.stems[marks] = self._whole(marks)
-            self.words[word] = self.stems[stem] + self.stems[marks] if marks else self.stems[stem]
-
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or _SEPARATORS.search(text):
-            return self._whole(text)
-        if len(self.words) > self.WORDS:
-            self.words.clear()
-        if len(self.stems) > self.STEMS:
-            self.stems.clear()
-        words = text.split()
-        parts = list(map(self.words.get, words))
-        try:
-            return b"".join(parts)
-        except TypeError:  # some words are new
-            self._learn({w for w, p in zip(words, parts) if p is None})
-            return b"".join(map(self.words.__getitem__, words))
+        return Spans(ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1))
+
+    def _whole(self, texts: list[str]) -> Spans:
+        return Spans.of([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _words(self, words: pa.Array) -> Spans:
+        """Ids of single words."""
+        if not self.ends.any():
+            return self._whole(words.to_pylist())
+        parts = pc.extract_regex(words, _PLAIN)
+        plain = parts.is_valid().to_numpy(zero_copy_only=False)
+        stems, marks = parts.filter(parts.is_valid()).flatten()
+        stems = (pc.utf8_lower(stems) if self.lowers else stems).dictionary_encode()
+        marks = marks.dictionary_encode()
+        others = words.filter(pa.array(~plain))
+        pool = self._stems(stems.dictionary.to_pylist()) + self._whole(marks.dictionary.to_pylist() + others.to_pylist())
+        # A plain word is its stem and its marks, any other one run.
+        first, second = np.empty(len(words), np.int64), np.full(len(words), -1, np.int64)
+        first[plain] = stems.indices.to_numpy()
+        second[plain] = len(stems.dictionary) + marks.indices.to_numpy()
+        first[~plain] = len(stems.dictionary) + len(marks.dictionary) + np.arange(len(others))
+        both = np.stack([first, second], axis=1).ravel()
+        return pool.take(both[both >= 0]).joined(1 + plain.astype(np.int64))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text of a string column; null counts as empty."""
+        texts = texts.fill_null("")
+        apart = pc.match_substring_regex(texts, _SEPARATORS).to_numpy(zero_copy_only=False) if self.by_word else np.ones(len(texts), bool)
+        split = pc.utf8_split_whitespace(texts.filter(pa.array(~apart)))
+        words = split.flatten().dictionary_encode()
+        found = self._words(words.dictionary).take(words.indices.to_numpy()).joined(pc.list_value_length(split).to_numpy())
+        found += self._whole(texts.filter(pa.array(apart)).to_pylist())
+        data, ends = found.values.tobytes(), (4 * np.cumsum(found.lengths)).tolist()
+        runs = [data[a:b] for a, b in zip([0, *ends], ends)]
+        order = np.argsort(np.concatenate([np.flatnonzero(~apart), np.flatnonzero(apart)]))
+        return [runs[i] for i in order.tolist()] if apart.any() else runs
 
     def decode(self, ids: bytes) -> str:
         """The text the tokenizer makes of the ids, special tokens included."""

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quarry.llm.common import texts
+from quarry.llm.common import slices
 from quarry.llm.encoding import TextEncoder
 
 SCHEMA = (
@@ -164,7 +164,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.live(spec.value)
-        stops = np.frombuffer(b"".join(encoder.encode(s) for s in (".", "!", "?", "。")), "<u4")
+        stops = np.frombuffer(b"".join(encoder.encode(pa.array([".", "!", "?", "。"]))), "<u4")
         packer = Packer(length, stops, sentence_cost, word_cost, TaskContext.get().partitionId() << 40)
         names = ["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.binary() if n == "token_ids" else pa.int64() for n in names]
@@ -173,9 +173,10 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                if rows := list(packer.add(doc_id, encoder.encode(text) + end)):
-                    yield table(rows)
+            for part in slices(batch, limit=16 << 20):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
+                    if rows := list(packer.add(doc_id, ids + end)):
+                        yield table(rows)
         if rows := list(packer.flush(last=True)):
             yield table(rows)
 
