@@ -12,10 +12,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import one_per_process, texts
+from quarry.llm.common import one_per_process, slices
+from quarry.llm.rolling import SpanHashes, code_points
 
 LONGEST = 4
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&-_…«»“”„‘’0123456789"
@@ -32,66 +34,69 @@ class LanguageModel:
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
-class WordEvidence:
-    """Evidence of single words as rows of one matrix; words are remembered."""
-
-    LIMIT = 400_000
+class Evidence:
+    """Evidence that texts give for each language."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
-        self.clear()
-
-    def clear(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.table = np.zeros((1024, len(self.model.languages)), np.float32)
-        self.used = 1  # row 0: words without letters say nothing
-
-    def _word(self, word: str) -> np.ndarray | None:
-        word = word.lower().strip(EDGES)
-        if not any(map(str.isalpha, word)):
-            return None
-        found = self.model.words.get(word)
-        if found is not None:
-            return found
-        padded, total, n, i = f" {word} ", 0.0, 0, 0
-        while i < len(padded):
-            for size in range(min(LONGEST, len(padded) - i), 0, -1):
-                gram = self.model.grams.get(padded[i : i + size])
-                if gram is not None:
-                    total, n = total + gram, n + 1
-                    break
-            i += 1
-        # The mean of overlapping n-grams, since they aren't independent.
-        return total / n if n else None
-
-    def _row(self, word: str) -> int:
-        value = self._word(word)
-        if value is None:
-            row = 0
+        self.languages = model.languages
+        self.words = pa.array(model.words, pa.string())
+        grams = [[g for g in model.grams if g and len(g) == n] for n in range(LONGEST + 1)]
+        self.keys = [SpanHashes(code_points("".join(gs))).windows(n)[::n] if gs else None for n, gs in enumerate(grams)]
+        self.first = np.cumsum([0, *map(len, grams)])
+        nothing = np.zeros(len(self.languages), np.float32)
+        self.word_rates = np.stack([nothing, *model.words.values()])[1:]
+        self.gram_rates = np.stack([nothing, *[model.grams[g] for gs in grams for g in gs]])
+
+    def _unseen(self, words: list[str]) -> np.ndarray:
+        """Evidence of words that no language knows: the mean over the longest
+        known n-gram at each place, since overlapping ones aren't independent."""
+        hashes = SpanHashes(code_points("".join([f" {w} " for w in words])))
+        sizes = np.array([len(w) + 2 for w in words])
+        word = np.repeat(np.arange(len(words)), sizes)
+        left = np.cumsum(sizes)[word] - np.arange(len(word))  # characters up to the end of the word
+        found = np.zeros(len(word), np.int64)  # row 0: no known n-gram
+        for size in range(LONGEST, 0, -1):
+            at = np.flatnonzero((found == 0) & (left >= size))
+            if self.keys[size] is not None and len(at):
+                key = pc.index_in(pa.array(hashes.windows(size)[at]), value_set=pa.array(self.keys[size]))
+                found[at] = pc.fill_null(key, -1 - self.first[size]).to_numpy() + self.first[size] + 1
+        counts = np.maximum(np.bincount(word, found > 0, len(words)), 1)
+        return np.stack([np.bincount(word, rates[found], len(words)) / counts for rates in self.gram_rates.T], axis=1)
+
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Evidence of single words, and whether they have letters."""
+        clean = pc.utf8_trim(pc.utf8_lower(words), EDGES).dictionary_encode()
+        different = clean.dictionary
+        letters = pc.match_substring_regex(different, r"\p{L}").to_numpy(zero_copy_only=False)
+        known = pc.fill_null(pc.index_in(different, value_set=self.words), -1).to_numpy()
+        rates = np.zeros((len(different), len(self.languages)))
+        rates[known >= 0] = self.word_rates[known[known >= 0]]
+        unseen = letters & (known < 0)
+        if unseen.any():
+            rates[unseen] = self._unseen(different.filter(pa.array(unseen)).to_pylist())
+        rates[~letters] = 0
+        each = clean.indices.to_numpy()
+        return rates[each], letters[each]
+
+    def predict(self, texts: pa.Array) -> pa.Array:
+        split = pc.utf8_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        rates, letters = self._of_words(words.dictionary)
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+        word = words.indices.to_numpy()
+        n = np.bincount(text, letters[word], len(texts))
+        if not self.languages:
+            best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            n[:] = 0
         else:
-            if self.used == len(self.table):
-                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            row = self.used
-            self.table[row] = value
-            self.used += 1
-        self.rows[word] = row
-        return row
-
-    def predict(self, text: str) -> tuple[str, float]:
-        if len(self.rows) > self.LIMIT:
-            self.clear()
-        get, add = self.rows.get, self._row
-        rows = [add(w) if (r := get(w)) is None else r for w in text.split()]
-        known = np.array(rows, np.int64)
-        n = np.count_nonzero(known)
-        if not n or not self.model.languages:
-            return UNDETERMINED, 0.0
-        total = self.table[known].sum(axis=0, dtype=np.float64)
-        # Words of one text aren't independent: as evidence, many count as few.
-        total /= max(1.0, n / 12)
-        chance = np.exp(total - total.max())
-        best = int(np.argmax(chance))
-        return self.model.languages[best], float(chance[best] / chance.sum())
+            total = np.stack([np.bincount(text, r[word], len(texts)) for r in rates.T], axis=1)
+            # Words of one text aren't independent: as evidence, many count as few.
+            total /= np.maximum(1.0, n / 12)[:, None]
+            chance = np.exp(total - total.max(1, keepdims=True))
+            best, score = chance.argmax(1), chance.max(1) / chance.sum(1)
+        names = pa.array([*self.languages, UNDETERMINED], pa.string())
+        lang = names.take(pa.array(np.where(n > 0, best, len(self.languages))))
+        return pa.StructArray.from_arrays([lang, pa.array(np.where(n > 0, score, 0.0))], ["lang", "score"])
 
 
 def language(text: Column, model: LanguageModel) -> Column:
@@ -101,12 +106,10 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def identify(column: pa.Array) -> pa.Array:
-        evidence = one_per_process("language", model.key, lambda: WordEvidence(model))
-        found = [evidence.predict(t) for t in texts(column)]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-            ["lang", "score"],
-        )
+        evidence = one_per_process("language", model.key, lambda: Evidence(model))
+        parts = slices(pa.RecordBatch.from_arrays([column], ["text"]))
+        kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+        return pa.concat_arrays([pa.array([], kind), *[evidence.predict(p.column(0)) for p in parts]])
 
     return identify(text)
 
