@@ -15,7 +15,7 @@ from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.packing import pack_documents
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.token_counts import read_vocabulary, token_count
-from quarry.llm.toxicity import TOXIC_FROM, fit_labelled_toxicity, passages
+from quarry.llm.toxicity import TOXIC_FROM, fit_toxicity, passages
 from quarry.tables import read_table
 
 
@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity; learn from the labels outside the
     held-out fold."""
     docs = read_table(spark, sf_dir, "documents")
-    model = fit_labelled_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), passages(F.col("text"), model).alias("found"))
     return found.select(
         "doc_id",

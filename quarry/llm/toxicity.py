@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import WordMemo, held_out, one_per_process, texts
+from quarry.llm.common import WordMemo, one_per_process, texts
 
 # Lengths of the word beginnings that stand in for words never seen.
 PREFIXES = (6, 5, 4)
@@ -136,27 +136,35 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = 12_000, prior: float = 20.0, least_z: float = 3.5):
-    """Learn a :class:`ToxicityModel` from rows of ``doc_id, text, toxic``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, prior: float = 20.0, least_z: float = 3.5):
+    """Learn a :class:`ToxicityModel` from ``docs`` (``doc_id, text``) and their
+    ``labels`` (``doc_id, toxic``).
 
-    At most ``max_documents`` texts are used, those with the least hashes, and
-    one of near copies (texts that agree in their two least line hashes), so
-    that the words of a copied text don't count many times. The model and what reaches the driver stay
-    bounded. Term counts get a Dirichlet prior of ``prior`` documents spread
-    as in the whole sample, which draws rare terms to log-odds of zero; terms
-    whose log-odds lie over ``least_z`` standard deviations above zero count.
-    Rows with a null text or label are left out; without toxic or without
-    clean rows the model finds nothing.
+    At most ``max_documents`` labels are used, those with the least hashes of
+    their ids; they are sent to all tasks, so no text is shuffled but theirs.
+    Of near copies (texts that agree in their two least line hashes) one
+    counts, so that the words of a copied text don't count many times. Term
+    counts get a Dirichlet prior of ``prior`` documents spread as in the whole
+    sample, which draws rare terms to log-odds of zero; terms whose log-odds
+    lie over ``least_z`` standard deviations above zero count. Rows with a null
+    id, text or label are left out, and a document with several labels is toxic
+    if one says so; without toxic or without clean rows the model finds nothing.
     """
     lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    order = F.xxhash64(F.slice(F.array_sort(F.array_distinct(lines)), 1, 2))
-    chosen = (
-        labelled.where("text is not null and toxic is not null")
-        .select((F.col("toxic") > 0).cast("int").alias("toxic"), "text", order.alias("at"))
-        .groupBy("at")
-        .agg(F.max_by("text", F.col("toxic")).alias("text"), F.max("toxic").alias("toxic"))
-        .orderBy("at")
+    sketch = F.xxhash64(F.slice(F.array_sort(F.array_distinct(lines)), 1, 2))
+    sample = (
+        labels.where("doc_id is not null and toxic is not null")
+        .groupBy(F.col("doc_id").cast("bigint").alias("label_doc"))
+        .agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
+        .orderBy(F.xxhash64("label_doc"), "label_doc")
         .limit(max_documents)
+    )
+    chosen = (
+        docs.where("text is not null")
+        .join(F.broadcast(sample), docs["doc_id"].cast("bigint") == F.col("label_doc"))
+        .select("toxic", docs["text"], sketch.alias("sketch"))
+        .groupBy("sketch")
+        .agg(F.max_by("text", "toxic").alias("text"), F.max("toxic").alias("toxic"))
         .persist()
     )
     try:
@@ -207,9 +215,3 @@ def _logistic(x: np.ndarray, y: np.ndarray, shrink: float = 1e-2) -> tuple[float
         if np.abs(step).max() < 1e-8:
             break
     return float(w[0]), float(w[1])
-
-
-def fit_labelled_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the ``labels`` of ``docs`` outside the held-out fold."""
-    marked = labels.where(~held_out()).select("doc_id", "toxic").where("toxic is not null")
-    return fit_toxicity(docs.select("doc_id", "text").join(marked, "doc_id"))
