@@ -6,6 +6,8 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_SHIFTS = [np.uint64(n) for n in (30, 27, 31)]
+_FACTORS = [np.uint64(n) for n in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -22,9 +24,12 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> _SHIFTS[0])
+    h *= _FACTORS[0]
+    h ^= h >> _SHIFTS[1]
+    h *= _FACTORS[1]
+    h ^= h >> _SHIFTS[2]
+    return h
 
 
 class SpanHashes:
