@@ -7,6 +7,7 @@ import types
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ class WordMemo(dict):
     whatever the number of different words.
     """
 
-    def __init__(self, function: Callable, limit: int = 600_000):
+    def __init__(self, function: Callable, limit: int = 250_000):
         super().__init__()
         self.function = function
         self.limit = limit
@@ -55,7 +56,7 @@ def texts(column: pa.Array) -> list[str]:
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 8 << 20):
     """Cut a batch into runs of rows with about ``limit`` bytes of text, so
     that the results of one run stay small in memory."""
-    sizes = [len(x or "") for x in batch.column(column).to_pylist()]
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = held = 0
     for i, size in enumerate(sizes):
         held += size

@@ -79,21 +79,20 @@ class Evidence:
         return rates[each], letters[each]
 
     def predict(self, texts: pa.Array) -> pa.Array:
+        if not self.languages:
+            none = [pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))]
+            return pa.StructArray.from_arrays(none, ["lang", "score"])
         split = pc.utf8_split_whitespace(texts.fill_null(""))
         words = split.flatten().dictionary_encode()
         rates, letters = self._of_words(words.dictionary)
         text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
         word = words.indices.to_numpy()
         n = np.bincount(text, letters[word], len(texts))
-        if not self.languages:
-            best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            n[:] = 0
-        else:
-            total = np.stack([np.bincount(text, r[word], len(texts)) for r in rates.T], axis=1)
-            # Words of one text aren't independent: as evidence, many count as few.
-            total /= np.maximum(1.0, n / 12)[:, None]
-            chance = np.exp(total - total.max(1, keepdims=True))
-            best, score = chance.argmax(1), chance.max(1) / chance.sum(1)
+        total = np.stack([np.bincount(text, r[word], len(texts)) for r in rates.T], axis=1)
+        # Words of one text aren't independent: as evidence, many count as few.
+        total /= np.maximum(1.0, n / 12)[:, None]
+        chance = np.exp(total - total.max(1, keepdims=True))
+        best, score = chance.argmax(1), chance.max(1) / chance.sum(1)
         names = pa.array([*self.languages, UNDETERMINED], pa.string())
         lang = names.take(pa.array(np.where(n > 0, best, len(self.languages))))
         return pa.StructArray.from_arrays([lang, pa.array(np.where(n > 0, score, 0.0))], ["lang", "score"])
@@ -107,7 +106,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang:string,score:double>")
     def identify(column: pa.Array) -> pa.Array:
         evidence = one_per_process("language", model.key, lambda: Evidence(model))
-        parts = slices(pa.RecordBatch.from_arrays([column], ["text"]))
+        parts = slices(pa.RecordBatch.from_arrays([column], ["text"]), limit=4 << 20)
         kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
         return pa.concat_arrays([pa.array([], kind), *[evidence.predict(p.column(0)) for p in parts]])
 

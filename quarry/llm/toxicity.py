@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import WordMemo, one_per_process, texts
+from quarry.llm.common import WordMemo, one_per_process, slices, texts
 
 # Lengths of the word beginnings that stand in for words never seen.
 PREFIXES = (6, 5, 4)
@@ -105,7 +105,7 @@ def passages(text: Column, model: ToxicityModel) -> Column:
     def scan(column: pa.Array) -> pa.Array:
         weights = one_per_process("toxicity", model.key, lambda: WordMemo(model.word))
         rows = []
-        for content in texts(column):
+        for content in (t for part in slices(pa.RecordBatch.from_arrays([column], ["text"])) for t in texts(part.column(0))):
             weights.make_room()
             values = [weights[w] for w in content.split()]
             hits = [(i, v) for i, v in enumerate(values) if v > 0]
