@@ -26,11 +26,14 @@ UNDETERMINED = "und"
 
 @dataclass
 class LanguageModel:
-    """``words`` and ``grams``: log frequency in each of ``languages``."""
+    """``words`` and ``grams``, with a row of ``word_rates`` or ``gram_rates``
+    each: log frequencies in each of ``languages``."""
 
     languages: list[str] = field(default_factory=list)
-    words: dict[str, np.ndarray] = field(default_factory=dict)
-    grams: dict[str, np.ndarray] = field(default_factory=dict)
+    words: list[str] = field(default_factory=list)
+    word_rates: np.ndarray | None = None
+    grams: list[str] = field(default_factory=list)
+    gram_rates: np.ndarray | None = None
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
@@ -39,13 +42,18 @@ class Evidence:
 
     def __init__(self, model: LanguageModel):
         self.languages = model.languages
-        self.words = pa.array(model.words, pa.string())
-        grams = [[g for g in model.grams if g and len(g) == n] for n in range(LONGEST + 1)]
-        self.keys = [SpanHashes(code_points("".join(gs))).windows(n)[::n] if gs else None for n, gs in enumerate(grams)]
-        self.first = np.cumsum([0, *map(len, grams)])
-        nothing = np.zeros(len(self.languages), np.float32)
-        self.word_rates = np.stack([nothing, *model.words.values()])[1:]
-        self.gram_rates = np.stack([nothing, *[model.grams[g] for gs in grams for g in gs]])
+        if not self.languages:
+            return
+        self.words, self.word_rates = pa.array(model.words, pa.string()), model.word_rates
+        sizes = np.array([len(g) for g in model.grams], np.int64)
+        by_size = [np.flatnonzero(sizes == n) for n in range(1, LONGEST + 1)]
+        self.keys = [None] + [
+            SpanHashes(code_points("".join([model.grams[i] for i in at]))).windows(n)[::n] if len(at) else None
+            for n, at in enumerate(by_size, 1)
+        ]
+        self.first = np.cumsum([0, 0, *map(len, by_size)])
+        nothing = np.zeros((1, len(self.languages)), np.float32)
+        self.gram_rates = np.concatenate([nothing, model.gram_rates[np.concatenate(by_size)]])
 
     def _unseen(self, words: list[str]) -> np.ndarray:
         """Evidence of words that no language knows: the mean over the longest
@@ -146,15 +154,15 @@ def fit_language(labelled: DataFrame, per_language: int = 1_000, least_count: in
         by_gram = words.select("lang", "n", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         model = LanguageModel(
             languages,
-            _log_rates(words.withColumnRenamed("word", "term"), languages, least_count),
-            _log_rates(by_gram.withColumnRenamed("gram", "term"), languages, least_count),
+            *_log_rates(words.withColumnRenamed("word", "term"), languages, least_count),
+            *_log_rates(by_gram.withColumnRenamed("gram", "term"), languages, least_count),
         )
     finally:
         words.unpersist()
     return model
 
 
-def _log_rates(counts: DataFrame, languages: list[str], least: int) -> dict[str, np.ndarray]:
+def _log_rates(counts: DataFrame, languages: list[str], least: int) -> tuple[list[str], np.ndarray]:
     """Log frequency of each term in each language, smoothed."""
     column = {k: i for i, k in enumerate(languages)}
     totals = np.zeros(len(languages))
@@ -165,10 +173,9 @@ def _log_rates(counts: DataFrame, languages: list[str], least: int) -> dict[str,
         .agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("by"))
         .where(F.col("all") >= least)
     )
-    out = {}
-    for r in kept.collect():
-        n = np.full(len(languages), 0.5)
+    rows = kept.collect()
+    n = np.full((len(rows), len(languages)), 0.5)
+    for i, r in enumerate(rows):
         for x in r["by"]:
-            n[column[x["lang"]]] += x["n"]
-        out[r["term"]] = np.log(n / (totals + 1.0)).astype(np.float32)
-    return out
+            n[i, column[x["lang"]]] += x["n"]
+    return [r["term"] for r in rows], np.log(n / (totals + 1.0)).astype(np.float32)
