@@ -1,7 +1,8 @@
 """Chi-square upper tail probability, for the one-row results of the tests.
 
 Computed as the regularised upper incomplete gamma function Q(dof/2, x/2) by
-its series (x < a + 1) or continued fraction (otherwise).
+the series of its complement (x < a + 1) or a sum of its own (otherwise). Both
+have falling positive terms and run until these no longer count.
 """
 
 from __future__ import annotations
@@ -13,42 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _EPS = 1e-16
-_TINY = 1e-300
 
 
-def _lower_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(10000):
-        ap += 1.0
-        term *= x / ap
+def _weight(a: float, x: float) -> float:
+    """x**a * exp(-x) / gamma(a); for large a by Stirling's series, whose
+    terms don't cancel."""
+    if a < 1000:
+        return math.exp(-x + a * math.log(x) - math.lgamma(a))
+    off = (x - a) / a
+    return math.sqrt(a / (2 * math.pi)) * math.exp(a * (math.log1p(off) - off) - 1 / (12 * a) + 1 / (360 * a**3))
+
+
+def _lower(a: float, x: float) -> float:
+    term = total = 1.0 / a
+    n = a
+    while term > total * _EPS:
+        n += 1.0
+        term *= x / n
         total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+    return total * _weight(a, x)
 
 
-def _upper_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def _upper(a: float, x: float) -> float:
+    """A finite sum, since a is a multiple of one half."""
+    rest = math.erfc(math.sqrt(x)) if a % 1 else 0.0
+    term, total, left = 1.0, 0.0, a
+    while left >= 1 and term > total * _EPS:
+        total += term
+        left -= 1.0
+        term *= left / x
+    return total * _weight(a, x) / x + rest
 
 
 def chi2_sf(statistic: float, dof: int) -> float:
@@ -62,8 +57,8 @@ def chi2_sf(statistic: float, dof: int) -> float:
     a = dof / 2.0
     x = statistic / 2.0
     if x < a + 1.0:
-        return max(0.0, 1.0 - _lower_series(a, x))
-    return min(1.0, _upper_fraction(a, x))
+        return max(0.0, 1.0 - _lower(a, x))
+    return min(1.0, _upper(a, x))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -1,5 +1,5 @@
 """Extension points for user code: scalar, struct-returning and vector
-pandas UDFs, and a table function that turns one line into many rows.
+pandas UDFs.
 
 The library's own jobs use native expressions; these run user logic on
 Arrow batches (never row by row) where no built-in function fits.
@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import udtf
 
 
 def scalar_udf(fn, return_type: T.DataType):
@@ -40,27 +39,12 @@ def location(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
 
 
 def vector_udf(fn, return_type: T.DataType = T.ArrayType(T.DoubleType())):
-    """Wrap ``fn(numpy row) -> numpy row`` as a UDF over array<double> columns,
-    applied to a whole Arrow batch at once."""
+    """Wrap ``fn(matrix) -> matrix`` as a UDF over array<double> columns of one
+    length. It gets the vectors of a whole Arrow batch as rows; null stays null."""
     def run(col: pd.Series) -> pd.Series:
-        return pd.Series([None if v is None else fn(np.asarray(v, dtype=float)).tolist() for v in col])
+        there = col.notna()
+        if not there.any():
+            return col
+        rows = iter(fn(np.stack(col[there].to_list()).astype(float)))
+        return pd.Series([next(rows) if known else None for known in there])
     return F.pandas_udf(run, return_type)
-
-
-@udtf(returnType="session_id: string, ts: timestamp")
-class LineEvents:
-    """One row per space-separated word of a line: each word is an event of
-    the session it names, at the line's time."""
-
-    def eval(self, line: str, ts):
-        if line is None:
-            return
-        trimmed = line.rstrip(" ")
-        if line == "":
-            words = [""]
-        elif trimmed == "":
-            words = []
-        else:
-            words = trimmed.split(" ")
-        for w in words:
-            yield w, ts

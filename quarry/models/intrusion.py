@@ -12,29 +12,41 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ..session import report, spread
+from ..session import path_exists, report, spread
 from .distance import ClusterDistanceFeatures
 
 FEATURES = "cluster_features"
 
 
-def feature_stages(numeric: Sequence[str], symbolic: Sequence[str] = (), k: int = 23, seed: int = 1) -> Pipeline:
-    """Index and one-hot the symbolic columns (unseen values kept, not failing),
-    assemble with the numeric ones, scale by sample standard deviation without
-    centring, and append squared distances to k centres plus the cluster."""
-    stages, assembled = [], list(numeric)
+def feature_stages(train: DataFrame, numeric: Sequence[str], symbolic: Sequence[str] = (), k: int = 23, seed: int = 1) -> Pipeline:
+    """Index and one-hot the symbolic columns, assemble with the numeric ones,
+    scale by sample standard deviation without centring, and append squared
+    distances to k centres plus the cluster.
+
+    A symbolic column of n values gets n - 1 slots: its last value and values
+    that ``train`` lacks are all zeros.
+    """
+    stages, assembled, joined = [], list(numeric), "raw_features"
     if symbolic:
         # One multi-column indexer and encoder: one pass over the data each.
         idx = [f"{c}_index" for c in symbolic]
         vec = [f"{c}_vec" for c in symbolic]
-        stages.append(StringIndexer(inputCols=list(symbolic), outputCols=idx, handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
+        indexer = StringIndexer(inputCols=list(symbolic), outputCols=idx, handleInvalid="keep").fit(train)
+        # The indexer adds an index for unseen values, which is the one dropped here.
+        stages += [indexer, OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True)]
         assembled.extend(vec)
-    stages.append(VectorAssembler(inputCols=assembled, outputCol="raw_features"))
+        joined = "all_slots"
+    stages.append(VectorAssembler(inputCols=assembled, outputCol=joined))
+    if symbolic:
+        kept, start = list(range(len(numeric))), len(numeric)
+        for values in indexer.labelsArray:
+            kept += range(start, start + len(values) - 1)
+            start += len(values)
+        stages.append(VectorSlicer(inputCol=joined, outputCol="raw_features", indices=kept))
     stages.append(StandardScaler(inputCol="raw_features", outputCol="scaled_features", withMean=False, withStd=True))
     stages.append(ClusterDistanceFeatures(inputCol="scaled_features", outputCol=FEATURES, clusterCol="cluster", k=k, seed=seed))
     return Pipeline(stages=stages)
@@ -62,7 +74,7 @@ class IntrusionModel:
         # derived features materialised while fitting, then release them.
         train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            feats = feature_stages(numeric, symbolic, k, seed).fit(train)
+            feats = feature_stages(train, numeric, symbolic, k, seed).fit(train)
             derived = feats.transform(train).select("label", FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 clf = fit_classifier(derived, trees=trees, seed=seed)
@@ -88,12 +100,10 @@ class IntrusionModel:
     @classmethod
     def load_or_fit(cls, path: str, train_fn, **fit_args) -> tuple["IntrusionModel", bool]:
         """Use the stored model at ``path``; fit, store and use one only when
-        none is there. Returns the model and whether it was fitted now."""
-        try:
+        none is there; a damaged one is an error. Returns the model and whether
+        it was fitted now."""
+        if path_exists(SparkSession.active(), path):
             return cls.load(path), False
-        except Exception as err:
-            if "does not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err):
-                raise
         model = cls.fit(train_fn(), **fit_args)
         model.save(path)
         return model, True

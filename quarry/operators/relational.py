@@ -29,12 +29,12 @@ def own_exchange(aggregate: DataFrame, *keys: str) -> DataFrame:
 def attach_group_count(df: DataFrame, key: str, name: str = "group_count") -> DataFrame:
     """Attach to each row the number of rows sharing its key.
 
-    The counts come from a partially aggregated group-by joined back, so a hot
-    key never lands whole in one task (a count window would), and a null key
-    finds no match and gets a null count.
+    The counts come from a partially aggregated group-by, joined back through
+    exchanges of its own, so that the rows of a hot key, or of a common null,
+    can be split among tasks. A null key finds no match and gets a null count.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(key).isNotNull())
-    return df.join(counts, key, "left")
+    return df.join(own_exchange(counts, key), key, "left")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

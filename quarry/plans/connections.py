@@ -680,12 +680,13 @@ def conn_linear_sgd(spark: SparkSession, base_dir: str, steps: int = 100, step:
 
 
 def conn_tree_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Depth-5 gini tree, attack against normal; held-out predictions."""
+    """Depth-5 gini tree, attack against normal, printed as text; held-out predictions."""
     v = _vec(_labelled(spark, base_dir)).withColumn("target", attack_target())
     train, test = _split(v)
     model = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, featuresCol="x", labelCol="target").fit(train)
     out = model.transform(test).select("conn_id", "target", "prediction")
     acc = accuracy(out, "target", "prediction")
+    print(model.toDebugString)
     report("conn_tree_classifier", test_error=None if acc is None else 1.0 - acc, tree=model.toDebugString)
     return out
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import space_words
 from ..tables import read_table
 
 IDENTITY = ["topic", "kpartition", "koffset"]
@@ -30,12 +31,10 @@ SELECT DISTINCT topic, kpartition, koffset, ts, decode(value) AS line FROM feed_
 
 
 def feed_word_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events per word of the decoded lines, expanded by a table function
-    joined laterally, then counted per word."""
-    from ..functions.udfs import LineEvents
-
-    lines = read_table(spark, base_dir, "feed_lines").select(F.col("value").cast("string").alias("line"), "ts")
-    events = lines.lateralJoin(LineEvents(F.col("line").outer(), F.col("ts").outer()))
+    """Events per word of the decoded lines: each word is an event of the
+    session it names."""
+    lines = read_table(spark, base_dir, "feed_lines").select(F.col("value").cast("string").alias("line"))
+    events = lines.select(F.explode(space_words("line")).alias("session_id"))
     return events.groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..evaluation.binary import areas
 from ..models.sgd import dense_gd
-from ..operators.relational import attach_group_count, latest_per_key, top_k
+from ..operators.relational import attach_group_count, latest_per_key, own_exchange, top_k
 from ..operators.sampling import split_column, stratified_bernoulli, stratified_exact
 from ..session import report, scratch_dir
 from ..sources import generate
@@ -51,7 +51,7 @@ def device_app_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     pairs = apps.select("device_id", F.trim("raw").alias("hitop_id")).where(F.col("hitop_id") != "").distinct()
     known = _catalog(spark, base_dir).select("hitop_id").distinct().withColumn("in_catalog", F.lit(True))
-    return pairs.join(known, "hitop_id", "left").select(
+    return pairs.join(own_exchange(known, "hitop_id"), "hitop_id", "left").select(
         "device_id", "hitop_id", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")
     )
 

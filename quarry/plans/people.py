@@ -67,10 +67,12 @@ FROM person_records
 
 
 def bio_first_last_word(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First and last space-separated word of each bio."""
+    """First and last space-separated word of each bio; a bio of spaces only
+    holds one empty word."""
     p = _people(spark, base_dir).withColumn("_w", space_words("bio"))
     first, last = first_last("_w")
-    return p.select("person_id", first.alias("first_word"), last.alias("last_word"))
+    empty = F.when(F.col("bio").isNotNull(), "")
+    return p.select("person_id", F.coalesce(first, empty).alias("first_word"), F.coalesce(last, empty).alias("last_word"))
 
 
 BIO_FIRST_LAST_WORD_SQL = """
@@ -179,6 +181,8 @@ def people_bucketed_table(spark: SparkSession, base_dir: str) -> DataFrame:
     db = job_database(spark)
     first, second = f"{db}.people_bucketed", f"{db}.people_colour_bucketed"
     p = _people(spark, base_dir).select("person_id", "name", "age", "favorite_color")
+    # Dealt like the buckets, so that each bucket is written by one task.
+    p = p.repartition(42, "name")
     p.write.mode("overwrite").bucketBy(42, "name").sortBy("age").saveAsTable(first)
     p.write.mode("overwrite").partitionBy("favorite_color").bucketBy(42, "name").saveAsTable(second)
     back = materialize(spark.table(first).select("person_id", "name", "age", "favorite_color"))
@@ -195,16 +199,21 @@ def people_bucketed_table(spark: SparkSession, base_dir: str) -> DataFrame:
 PEOPLE_BUCKETED_TABLE_SQL = "SELECT person_id, name, age, favorite_color FROM person_records"
 
 
-def jdbc_round_trip(spark: SparkSession, base_dir: str, url: str | None = None) -> DataFrame:
+def jdbc_round_trip(spark: SparkSession, base_dir: str, url: str | None = None, connections: int = 8) -> DataFrame:
     """Write people to a database table (name as VARCHAR(1024)) and read them
-    back with person_id overridden to DECIMAL(38, 0)."""
+    back with person_id overridden to DECIMAL(38, 0), over several
+    connections that each take a range of ids."""
     from ..session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     target = url or jdbc.private_database_url()
     p = _people(spark, base_dir).select("person_id", "name")
     jdbc.write_table(p, target, "people", column_types="name VARCHAR(1024)")
-    back = jdbc.read_table(spark, target, "people", custom_schema="person_id DECIMAL(38, 0), name STRING")
+    ids = p.agg(F.min("person_id").alias("least"), F.max("person_id").alias("most")).first()
+    ranges = {} if ids["least"] is None else {
+        "partition_column": "person_id", "lower": ids["least"], "upper": ids["most"] + 1, "partitions": connections,
+    }
+    back = jdbc.read_table(spark, target, "people", custom_schema="person_id DECIMAL(38, 0), name STRING", **ranges)
     # The database lives in this process only; keep the rows read.
     return materialize(back)
 

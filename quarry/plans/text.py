@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..evaluation.multiclass import accuracy, commonest_share
 from ..functions.text import ngrams, whitespace_tokens, word_tokens
+from ..operators.relational import own_exchange
 from ..session import report, scratch_dir, spread
 from ..tables import read_table
 
@@ -69,7 +70,7 @@ def bio_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     tf = terms.groupBy("person_id", "term").agg(F.count(F.lit(1)).cast("double").alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1.0))
-    out = tf.join(df, "term").select("person_id", "term", "tf", (F.col("tf") * idf).alias("tfidf"), "df")
+    out = tf.join(own_exchange(df, "term"), "term").select("person_id", "term", "tf", (F.col("tf") * idf).alias("tfidf"), "df")
     return out.select("person_id", "term", "tf", "tfidf",
                       F.when(F.col("df") >= 2, F.col("tfidf")).otherwise(F.lit(0.0)).alias("tfidf_min2"))
 
@@ -93,19 +94,22 @@ def document_text_classifier(spark: SparkSession, base_dir: str, out_dir: str |
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
     # Fitted on documents with a known label; scored: documents without a labels row.
-    train = spread(docs.join(labels.where(F.col("label").isNotNull()), "doc_id"))
+    train = spread(docs.join(labels.where(F.col("label").isNotNull()), "doc_id")).persist()
     todo = spread(docs.join(labels, "doc_id", "left_anti"))
     pipeline = Pipeline(stages=[
         Tokenizer(inputCol="text", outputCol="words"),
         HashingTF(numFeatures=1000, inputCol="words", outputCol="features"),
         LogisticRegression(maxIter=10, regParam=0.001),
     ])
-    model = pipeline.fit(train)
-    target = out_dir or scratch_dir(spark, "document_text_classifier")
-    model.write().overwrite().save(target)
-    fitted = model.transform(train)
-    report("document_text_classifier", model=target, training_accuracy=accuracy(fitted, "label", "prediction"),
-           commonest_share=commonest_share(train, "label"))
+    try:
+        model = pipeline.fit(train)
+        target = out_dir or scratch_dir(spark, "document_text_classifier")
+        model.write().overwrite().save(target)
+        fitted = model.transform(train)
+        report("document_text_classifier", model=target, training_accuracy=accuracy(fitted, "label", "prediction"),
+               commonest_share=commonest_share(train, "label"))
+    finally:
+        train.unpersist()
     out = model.transform(todo)
     return out.select("doc_id", vector_to_array("probability")[1].alias("probability"), "prediction")
 

@@ -10,6 +10,7 @@ import logging
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 log = logging.getLogger("quarry")
@@ -55,6 +56,17 @@ def stable_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{label}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file is there, on any storage that Spark reads."""
+    try:
+        spark.read.option("recursiveFileLookup", True).text(path).schema
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def hive_enabled(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive"
 

@@ -36,20 +36,32 @@ def read_log_files(spark: SparkSession, folder: str, files_per_trigger: int | No
     return r.parquet(folder)
 
 
+def socket_options(host: str, port: int, include_timestamp: bool = True) -> dict[str, str]:
+    """Reader options of a TCP text source."""
+    return {"host": host, "port": str(port), "includeTimestamp": str(include_timestamp).lower()}
+
+
 def read_socket(spark: SparkSession, host: str, port: int, include_timestamp: bool = True) -> DataFrame:
     """Stream text lines from a TCP socket, stamped on arrival, in the
     (ts, line) layout of ``decode``. For tests and demos; not fault tolerant."""
-    raw = spark.readStream.format("socket").option("host", host).option("port", port).option(
-        "includeTimestamp", include_timestamp).load()
+    raw = spark.readStream.format("socket").options(**socket_options(host, port, include_timestamp)).load()
     ts = F.col("timestamp") if include_timestamp else F.current_timestamp()
     return raw.select(ts.alias("ts"), F.col("value").alias("line"))
 
 
+def kafka_options(servers: str, subscribe_type: str, topics: str) -> dict[str, str]:
+    """Reader options of a Kafka source, which names its topics in one of
+    three ways."""
+    if subscribe_type not in ("assign", "subscribe", "subscribePattern"):
+        raise ValueError(f"unknown way to name topics: {subscribe_type!r}")
+    return {"kafka.bootstrap.servers": servers, subscribe_type: topics}
+
+
 def read_kafka(spark: SparkSession, servers: str, subscribe_type: str, topics: str) -> DataFrame:
     """Stream a Kafka topic set (``assign``, ``subscribe`` or
     ``subscribePattern``) in the message-log layout. Needs the Kafka
     connector on the classpath."""
-    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option(subscribe_type, topics).load()
+    raw = spark.readStream.format("kafka").options(**kafka_options(servers, subscribe_type, topics)).load()
     return raw.select("topic", F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"),
                       F.col("timestamp").alias("ts"), "key", "value")
 
@@ -89,8 +101,7 @@ def _seconds(duration: str) -> float:
     return float(amount) * _UNITS[unit]
 
 
-def run_complete(spark: SparkSession, result: DataFrame, sink_dir: str, checkpoint_dir: str,
-                 timeout_s: float = 600.0) -> DataFrame:
+def run_complete(spark: SparkSession, result: DataFrame, sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Run a streaming aggregation in complete mode over everything available
     and return the final result table."""
     query = (
@@ -100,5 +111,5 @@ def run_complete(spark: SparkSession, result: DataFrame, sink_dir: str, checkpoi
         .trigger(availableNow=True)
         .start()
     )
-    run_available(query, timeout_s)
+    run_available(query)
     return spark.read.parquet(sink_dir)

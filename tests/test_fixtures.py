@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from quarry.evaluation import binary, hypothesis, multiclass, regression
 from quarry.functions.stats import chi2_sf
 from quarry.functions.text import ngrams, space_words, whitespace_tokens, word_tokens
+from quarry.models.intrusion import feature_stages
 from quarry.operators.ordering import dense_index, running_totals
 from quarry.operators.relational import attach_group_count, distinct_values_per_column, latest_per_key
 from quarry.operators.sampling import stratified_exact, split_column
 from quarry.sources.feature_log import parse_lines, valid_lines
 from quarry.sources.names_file import layout_schema, names_layout
+from quarry.streaming.words import kafka_options, socket_options
 
 
 def test_curves_with_tied_scores(spark):
@@ -211,3 +213,26 @@ def test_malformed_lines_fail_fast(spark, tmp_path):
         name_age_typed(lines).collect()
     good = spark.createDataFrame([(" Ann Lee , 31",)], "value string")
     assert [tuple(r) for r in name_age_typed(good).collect()] == [("Ann Lee", 31)]
+
+
+def test_chi_square_tail_at_many_degrees_of_freedom():
+    for dof in (10**8, 10**10):
+        assert chi2_sf(float(dof), dof) == pytest.approx(0.5, abs=1e-4)
+    assert chi2_sf(1e8 + 1.6448536 * math.sqrt(2e8), 10**8) == pytest.approx(0.05, abs=1e-4)
+
+
+def test_symbolic_columns_have_a_slot_less_than_values(spark):
+    rows = [(float(i), "abc"[i % 3], "xy"[i % 2]) for i in range(60)]
+    train = spark.createDataFrame(rows, "n double, s string, t string")
+    fitted = feature_stages(train, ["n"], ["s", "t"], k=2).fit(train)
+    assert {len(r["raw_features"]) for r in fitted.transform(train).collect()} == {1 + 2 + 1}
+    unseen = spark.createDataFrame([(5.0, "new", "new")], "n double, s string, t string")
+    assert fitted.transform(unseen).first()["raw_features"].toArray().tolist() == [5.0, 0.0, 0.0, 0.0]
+
+
+def test_stream_source_options():
+    assert kafka_options("host:9092", "subscribePattern", "log.*") == {
+        "kafka.bootstrap.servers": "host:9092", "subscribePattern": "log.*"}
+    with pytest.raises(ValueError):
+        kafka_options("host:9092", "topics", "log")
+    assert socket_options("host", 9999) == {"host": "host", "port": "9999", "includeTimestamp": "true"}
