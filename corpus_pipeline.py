@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from quarry.llm.common import held_out
 from quarry.llm.encoding import read_tokenizer, tokenizer_path
 from quarry.llm.language import UNDETERMINED, fit_language, language
-from quarry.llm.line_dedup import drop_repeated_lines
+from quarry.llm.line_dedup import drop_repeated_lines, orphaned_lines, take_back
 from quarry.llm.packing import pack_documents
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.toxicity import TOXIC_FROM, fit_toxicity, passages
 from quarry.operators.relational import own_exchange
-from quarry.session import scratch_dir
+from quarry.session import materialize, scratch_dir
 from quarry.tables import read_table
 
 
@@ -37,17 +37,37 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts; every document stays, with
-    ``n_chars`` brought up to date."""
+    ``n_chars`` brought up to date. Texts that lose lines are also kept whole,
+    as ``full_text``, until it is known which documents stay."""
     cleaned = drop_repeated_lines(docs)
     new = {"text": F.col("lines.text"), "n_chars": F.length("lines.text").cast("bigint")}
-    return cleaned.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
+    full = F.when(F.col("lines.n_dropped") > 0, docs["text"]).alias("full_text")
+    return cleaned.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns], full)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies; rows
-    without an id stay."""
-    copies = simhash_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(own_exchange(copies, "doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the greatest id of each group of near copies, as
+    repeated lines stay in the greatest id too; rows without an id stay.
+
+    A repeated line whose document goes all the same returns to the greatest
+    remaining document that had it, so that it stays once.
+    """
+    if "full_text" not in docs.columns:  # no lines were taken out
+        docs = docs.withColumn("full_text", F.lit(None).cast("string"))
+    columns = [c for c in docs.columns if c != "full_text"]
+    groups = materialize(simhash_groups(docs).select("doc_id", "component_id"))
+    greatest = groups.groupBy("component_id").agg(F.max("doc_id").alias("greatest"))
+    copies = materialize(
+        groups.join(own_exchange(greatest, "component_id"), "component_id")
+        .where("doc_id < greatest").select("doc_id").distinct()
+    )
+    orphans = orphaned_lines(docs, copies)
+    changes = copies.withColumn("orphans", F.lit(None).cast(orphans.schema["orphans"].dataType)).union(orphans)
+    changes = own_exchange(changes.select(F.col("doc_id").alias("changed"), "orphans"), "changed")
+    left = docs.join(changes, docs["doc_id"] == F.col("changed"), "left").where("changed is null or orphans is not null")
+    text = take_back(F.col("text"), F.col("full_text"), F.col("orphans"))
+    new = {"n_chars": F.when(F.col("orphans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint"))}
+    return left.withColumn("text", text).select(*[new[c].alias(c) if c in new else c for c in columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

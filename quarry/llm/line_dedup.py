@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import texts
+from quarry.operators.relational import own_exchange
 from quarry.session import materialize
 
 BLANK = b" \t\n\x0b\x0c\r"
@@ -223,3 +224,44 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 20, least_documents
     )
     joined = docs.join(maps.hint("shuffle_hash"), docs["doc_id"] == F.col("_line_doc"), "left")
     return joined.withColumn("lines", keep_lines(docs["text"], F.col("_line_keep"))).drop("_line_doc", "_line_keep")
+
+
+def orphaned_lines(docs: DataFrame, leaving: DataFrame, least_length: int = 20) -> DataFrame:
+    """``doc_id, orphans``: the lines that only documents in ``leaving``
+    (``doc_id``) still hold, by the document that is to take them back.
+
+    ``docs`` have their ``text`` without repeated lines and, where it lost some,
+    the ``full_text``. A line goes back to the greatest remaining ``doc_id``
+    whose full text has it; ``orphans`` are digests of :func:`line_keys`.
+    """
+    leaving = own_exchange(leaving, "doc_id")
+    full = docs.where("full_text is not null").select("doc_id", F.col("full_text").alias("text"))
+    heirs = (
+        _lines(full, least_length).join(leaving, "doc_id", "left_anti")
+        .groupBy("high", "low").agg(F.max("doc_id").alias("heir"))
+    )
+    lost = _lines(docs, least_length).join(leaving, "doc_id", "left_semi").select("high", "low").distinct()
+    return heirs.join(lost, ["high", "low"]).groupBy(F.col("heir").alias("doc_id")).agg(
+        F.collect_list(F.struct("high", "low")).alias("orphans")
+    )
+
+
+def take_back(text: Column, full_text: Column, orphans: Column, least_length: int = 20) -> Column:
+    """``text`` with its ``orphans`` where they stood in ``full_text``; where
+    there are none, it stays as it is."""
+
+    @F.arrow_udf("string")
+    def restore(column: pa.Array, full: pa.Array, lines: pa.Array) -> pa.Array:
+        out = []
+        for content, whole, back in zip(column.to_pylist(), full.to_pylist(), lines.to_pylist()):
+            if back is not None:
+                stay = {digest for _, digest in line_keys(content, least_length)}
+                stay |= {np.array([b["high"], b["low"]], "<i8").tobytes() for b in back}
+                cut = {position for position, digest in line_keys(whole, least_length) if digest not in stay}
+                content = "\n".join([x for i, x in enumerate(whole.split("\n")) if i not in cut])
+            out.append(content)
+        return pa.array(out, pa.string())
+
+    # Only the texts that change go through Python.
+    changed = [F.when(orphans.isNotNull(), c) for c in (text, full_text)]
+    return F.coalesce(restore(*changed, orphans), text)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_lines, drop_near_copies
 from llm import plain
 from quarry.llm.components import connected_components
 from quarry.llm.embedding_dedup import linked_vectors
@@ -44,6 +45,24 @@ def test_repeated_lines(spark):
     assert sum(n for _, n, _ in got.values()) == 8
 
 
+def test_repeated_lines_outlive_near_copies(spark):
+    """Whichever near copy has the line, one of the remaining documents keeps it."""
+    first, second = "The first line that many documents repeat.", "The second line that many documents repeat."
+    one, two = (" ".join(WORDS[i : i + 11] * 300) for i in (0, 20))
+    texts = {i: f"{prose(i)}\n{first}\n{prose(i + 50)}\n{second}\nend" for i in (1, 2, 3)}
+    texts |= {4: one, 5: f"{one}\n{first}", 6: f"{two}\n{second}", 7: two}
+    rows = [(i, t, len(t)) for i, t in texts.items()] + [(None, one, len(one))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    found = drop_near_copies(spark, drop_lines(spark, docs, ""), "")
+    assert found.columns == docs.columns
+    left = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert all(r["n_chars"] == len(r["text"]) for r in found.collect())
+    assert left == {
+        None: one, 1: f"{prose(1)}\n{prose(51)}\nend", 2: f"{prose(2)}\n{prose(52)}\nend",
+        3: f"{prose(3)}\n{prose(53)}\n{second}\nend", 5: texts[5], 7: two,
+    }
+
+
 def test_linked_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
