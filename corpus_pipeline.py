@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import held_out
 from quarry.llm.encoding import read_tokenizer, tokenizer_path
-from quarry.llm.language import UNDETERMINED, fit_language, language
+from quarry.llm.language import fit_language, language
 from quarry.llm.line_dedup import drop_repeated_lines, orphaned_lines, take_back
 from quarry.llm.packing import pack_documents
 from quarry.llm.simhash import simhash_groups
@@ -29,10 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and those
-    without letters."""
+    """Drop documents whose language can't be told: null texts, those without
+    letters, and those of which the model knows no word and no part of one."""
     model = fit_language(docs.where(~held_out()))
-    return docs.where(language(docs["text"], model)["lang"] != UNDETERMINED)
+    return docs.where(language(docs["text"], model)["known"])
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from quarry.llm.rolling import SpanHashes, code_points
 LONGEST = 4
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&-_…«»“”„‘’0123456789"
 UNDETERMINED = "und"
+FIELDS = ["lang", "score", "known"]
 
 
 @dataclass
@@ -53,11 +54,15 @@ class Evidence:
         ]
         self.first = np.cumsum([0, 0, *map(len, by_size)])
         nothing = np.zeros((1, len(self.languages)), np.float32)
-        self.gram_rates = np.concatenate([nothing, model.gram_rates[np.concatenate(by_size)]])
+        order = np.concatenate(by_size)
+        self.gram_rates = np.concatenate([nothing, model.gram_rates[order]])
+        letters = pc.match_substring_regex(pa.array(model.grams, pa.string()), r"\p{L}").to_numpy(zero_copy_only=False)
+        self.gram_letters = np.concatenate([[False], letters[order]])
 
-    def _unseen(self, words: list[str]) -> np.ndarray:
+    def _unseen(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Evidence of words that no language knows: the mean over the longest
-        known n-gram at each place, since overlapping ones aren't independent."""
+        known n-gram at each place, since overlapping ones aren't independent.
+        Also whether any of those has a letter."""
         hashes = SpanHashes(code_points("".join([f" {w} " for w in words])))
         sizes = np.array([len(w) + 2 for w in words])
         word = np.repeat(np.arange(len(words)), sizes)
@@ -69,10 +74,12 @@ class Evidence:
                 key = pc.index_in(pa.array(hashes.windows(size)[at]), value_set=pa.array(self.keys[size]))
                 found[at] = pc.fill_null(key, -1 - self.first[size]).to_numpy() + self.first[size] + 1
         counts = np.maximum(np.bincount(word, found > 0, len(words)), 1)
-        return np.stack([np.bincount(word, rates[found], len(words)) / counts for rates in self.gram_rates.T], axis=1)
+        rates = np.stack([np.bincount(word, rates[found], len(words)) / counts for rates in self.gram_rates.T], axis=1)
+        return rates, np.bincount(word, self.gram_letters[found], len(words)) > 0
 
-    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Evidence of single words, and whether they have letters."""
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Evidence of single words, whether they have letters, and whether
+        the model knows them or a part of them."""
         clean = pc.utf8_trim(pc.utf8_lower(words), EDGES).dictionary_encode()
         different = clean.dictionary
         letters = pc.match_substring_regex(different, r"\p{L}").to_numpy(zero_copy_only=False)
@@ -80,19 +87,20 @@ class Evidence:
         rates = np.zeros((len(different), len(self.languages)))
         rates[known >= 0] = self.word_rates[known[known >= 0]]
         unseen = letters & (known < 0)
+        familiar = letters & (known >= 0)
         if unseen.any():
-            rates[unseen] = self._unseen(different.filter(pa.array(unseen)).to_pylist())
+            rates[unseen], familiar[unseen] = self._unseen(different.filter(pa.array(unseen)).to_pylist())
         rates[~letters] = 0
         each = clean.indices.to_numpy()
-        return rates[each], letters[each]
+        return rates[each], letters[each], familiar[each]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         if not self.languages:
-            none = [pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))]
-            return pa.StructArray.from_arrays(none, ["lang", "score"])
+            none = [pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts))), pa.array(np.zeros(len(texts), bool))]
+            return pa.StructArray.from_arrays(none, FIELDS)
         split = pc.utf8_split_whitespace(texts.fill_null(""))
         words = split.flatten().dictionary_encode()
-        rates, letters = self._of_words(words.dictionary)
+        rates, letters, familiar = self._of_words(words.dictionary)
         text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
         word = words.indices.to_numpy()
         n = np.bincount(text, letters[word], len(texts))
@@ -103,19 +111,22 @@ class Evidence:
         best, score = chance.argmax(1), chance.max(1) / chance.sum(1)
         names = pa.array([*self.languages, UNDETERMINED], pa.string())
         lang = names.take(pa.array(np.where(n > 0, best, len(self.languages))))
-        return pa.StructArray.from_arrays([lang, pa.array(np.where(n > 0, score, 0.0))], ["lang", "score"])
+        known = np.bincount(text, familiar[word], len(texts)) > 0
+        return pa.StructArray.from_arrays([lang, pa.array(np.where(n > 0, score, 0.0)), pa.array(known)], FIELDS)
 
 
 def language(text: Column, model: LanguageModel) -> Column:
     """Per text: ``lang`` (a learned language; ``und`` for null and for texts
-    without letters) and ``score``, its share of the evidence. Languages that
-    tie go to the first in alphabetical order."""
+    without letters), ``score``, its share of the evidence, and ``known``:
+    false if the model knows no word of the text and no part of one, as in a
+    script it never learned. Languages that tie go to the first in
+    alphabetical order."""
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,known:boolean>")
     def identify(column: pa.Array) -> pa.Array:
         evidence = one_per_process("language", model.key, lambda: Evidence(model))
         parts = slices(pa.RecordBatch.from_arrays([column], ["text"]), limit=4 << 20)
-        kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+        kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("known", pa.bool_())])
         return pa.concat_arrays([pa.array([], kind), *[evidence.predict(p.column(0)) for p in parts]])
 
     return identify(text)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from corpus_pipeline import drop_lines, drop_near_copies
+from corpus_pipeline import drop_lines, drop_near_copies, drop_unidentified
 from llm import plain
 from quarry.llm.components import connected_components
 from quarry.llm.embedding_dedup import linked_vectors
@@ -121,3 +121,9 @@ def test_languages(spark):
     assert found[6] in tongues
     empty = fit_language(spark.createDataFrame([], "text string, lang string"))
     assert {r[0] for r in tested.select(language(tested["text"], empty)["lang"]).collect()} == {UNDETERMINED}
+
+
+def test_texts_in_unknown_scripts_go(spark):
+    rows = [(i, prose(i, 40), "aa") for i in range(60)] + [(100, "ひら がな。", "aa"), (101, "中文 word5", "aa"), (102, "words", "aa"), (103, "12", "aa"), (104, None, "aa")]
+    left = drop_unidentified(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    assert {r["doc_id"] for r in left.collect()} == {*range(60), 101, 102}
