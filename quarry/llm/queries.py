@@ -9,6 +9,7 @@ from quarry.llm.bpe import encode_documents
 from quarry.llm.common import held_out
 from quarry.llm.embedding_dedup import linked_vectors
 from quarry.llm.encoding import read_tokenizer, tokenizer_path
+from quarry.llm.fill_in_middle import fill_in_middle, restore
 from quarry.llm.html_text import main_text
 from quarry.llm.language import fit_language, language
 from quarry.llm.line_dedup import drop_repeated_lines
@@ -96,3 +97,19 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put the middle of half of all documents last; the output, and the text
+    restored from it, as SHA-256."""
+    docs = read_table(spark, sf_dir, "documents")
+    made = docs.select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    return made.select(
+        "doc_id",
+        "made.n",
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.sha2(F.col("made.output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restore(F.col("made.output"), F.col("made.form")).cast("binary"), 256).alias("restored_sha256"),
+    )
