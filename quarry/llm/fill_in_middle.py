@@ -91,7 +91,7 @@ class TokenCutter:
         self.chunks.make_room()
         blobs = column.fill_null("").cast(pa.binary()).to_pylist()
         data = b"".join(blobs)
-        ends = np.cumsum([len(b) for b in blobs])
+        ends = np.cumsum([len(b) for b in blobs], dtype=np.int64)
         bounds = chunk_bounds(np.frombuffer(data, np.uint8), ends)
         last = np.searchsorted(bounds, ends, "right").tolist()
         bounds = bounds.tolist()

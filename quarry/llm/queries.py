@@ -16,7 +16,9 @@ from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.packing import pack_documents
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.token_counts import read_vocabulary, token_count
+from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.toxicity import TOXIC_FROM, fit_toxicity, passages
+from quarry.session import scratch_dir
 from quarry.tables import read_table
 
 
@@ -113,3 +115,12 @@ def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.col("made.output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(restore(F.col("made.output"), F.col("made.form")).cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of every document as packed blocks and read them
+    back; ids as CRC-32."""
+    path = scratch_dir(spark, "token-files")
+    tokenizer = read_tokenizer(tokenizer_path(name="byte_bpe_50k.json"))
+    write_token_files(read_table(spark, sf_dir, "documents"), tokenizer, path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
