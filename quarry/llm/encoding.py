@@ -56,7 +56,11 @@ class Spans:
         """The runs of ``rows``, in that order."""
         lengths = self.lengths[rows]
         shift = (np.cumsum(self.lengths) - self.lengths)[rows] - (np.cumsum(lengths) - lengths)
-        return Spans(self.values[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths)
+        size = int(lengths.sum())
+        kind = np.int32 if max(size, len(self.values)) < 1 << 31 else np.int64
+        places = np.repeat(shift.astype(kind), lengths)
+        places += np.arange(size, dtype=kind)
+        return Spans(self.values[places], lengths)
 
     def joined(self, sizes: np.ndarray) -> Spans:
         """Each next ``sizes`` runs as one."""

@@ -146,7 +146,8 @@ def token_cuts(text: Column, *draws: Column) -> Column:
     def run(column: pa.Array, *numbers: pa.Array) -> pa.Array:
         cutter = TokenCutter.live()
         counts, cuts = [], []
-        for part in slices(pa.RecordBatch.from_arrays([column, *numbers], ["text", *map(str, range(len(numbers)))]), limit=4 << 20):
+        names = ["text", *map(str, range(len(numbers)))]
+        for part in slices(pa.RecordBatch.from_arrays([column, *numbers], names), limit=4 << 20):
             drawn = list(zip(*(c.to_pylist() for c in part.columns[1:]))) or [()] * len(part)
             for n, places in cutter.cut(part.column(0), drawn):
                 counts.append(n)

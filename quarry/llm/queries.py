@@ -15,6 +15,7 @@ from quarry.llm.language import fit_language, language
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.packing import pack_documents
 from quarry.llm.simhash import simhash_groups
+from quarry.llm.source_divergence import source_divergence
 from quarry.llm.token_counts import read_vocabulary, token_count
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.toxicity import TOXIC_FROM, fit_toxicity, passages
@@ -124,3 +125,9 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = read_tokenizer(tokenizer_path(name="byte_bpe_50k.json"))
     write_token_files(read_table(spark, sf_dir, "documents"), tokenizer, path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def divergent_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's word use is from its language's other sources,
+    and the terms that set it apart."""
+    return source_divergence(read_table(spark, sf_dir, "documents"))
