@@ -63,11 +63,17 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of each term in each ``lang`` and
-    ``source`` of the documents."""
+def count_terms(docs: DataFrame, least_docs: int) -> DataFrame:
+    """The terms that ``least_docs`` documents of a language hold: ``lang``,
+    ``term``, occurrences ``lang_n`` and, as ``counts``, those by source."""
     counts = docs.mapInArrow(_partial_counts, "lang string, source string, term string, n bigint, docs bigint")
-    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # All that follows works on the rows of one term, so they move once.
+    counts = counts.repartition("lang", "term").groupBy("lang", "term", "source")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    of_term = Window.partitionBy("lang", "term")  # a row for each source at most
+    counts = counts.select("*", F.sum("docs").over(of_term).alias("lang_docs"), F.sum("n").over(of_term).alias("lang_n"))
+    kept = counts.where(F.col("lang_docs") >= least_docs).groupBy("lang", "term")
+    return kept.agg(F.first("lang_n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("counts"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -130,13 +136,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     kept terms only pairs of value 0.
     """
     docs = docs.select(*[F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    # One row for each kept term of a language, with its counts by source.
-    of_source = F.collect_list(F.struct("source", "n"))
-    terms = materialize(
-        count_terms(docs).groupBy("lang", "term")
-        .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"), of_source.alias("counts"))
-        .where(F.col("docs") >= least_docs).drop("docs")
-    )
+    terms = materialize(count_terms(docs, least_docs))
     counts = terms.select("lang", "term", "lang_n", F.inline("counts"))
     totals = terms.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
     used = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -11,6 +11,7 @@ document is read without unpacking the others of its segment.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,6 +115,8 @@ class ByteLevelEncoder:
     PIECES = 400_000
 
     def __init__(self, spec: str):
+        # Tasks run side by side already; threads within them only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -248,7 +251,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         encoder = ByteLevelEncoder.live(spec.value)
         writer = SegmentWriter(TaskContext.get().partitionId())
         for batch in batches:
-            for part in slices(batch, limit=4 << 20):
+            for part in slices(batch, limit=8 << 20):
                 found = encoder.encode(part.column(1))
                 for doc_id, ids in zip(part.column(0).to_pylist(), np.split(found.values, np.cumsum(found.lengths)[:-1])):
                     yield from writer.add(doc_id, np.append(ids, end))
