@@ -12,11 +12,11 @@ Three forms share that rule:
 * dense losses with a data-dependent branch (logistic, hinge): identical
   (x, y) rows are first collapsed into weighted rows, then each step is one
   aggregation over that (cached) table.
-* sparse 0/1 rows (multi-hot): while the weight vector is under a checked
-  slot count it is broadcast and each task returns per-slot partial
-  gradients, summed by one aggregation per step; beyond the limit the
-  weights are a table keyed by slot, joined to the long (row, slot) form,
-  with margins summed per row and gradients per slot.
+* sparse 0/1 rows (multi-hot): the weights are a table keyed by slot. A step
+  joins them to the long (row, slot) form, sums the margins per row and the
+  gradients per slot.
+
+No training rows and no gradients of slots reach the driver.
 """
 
 from __future__ import annotations
@@ -25,16 +25,14 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import sigmoid
+from ..operators.relational import own_exchange
 from ..session import materialize
 
-BROADCAST_ROWS = 2_000_000
-
 
 def least_squares_gd(df: DataFrame, features: Sequence[Column], label: Column,
                      steps: int, step: float, reg: float = 0.0):
@@ -78,36 +76,12 @@ def _dense_gradient(loss: str, w: np.ndarray):
     return g
 
 
-def _local_dense_gd(x: np.ndarray, y: np.ndarray, cnt: np.ndarray, loss: str,
-                    steps: int, step: float, reg: float) -> np.ndarray:
-    n = cnt.sum()
-    w = np.zeros(x.shape[1])
-    for t in range(1, steps + 1):
-        rate = step / math.sqrt(t)
-        margin = x @ w
-        if loss == "logistic":
-            r = 1.0 / (1.0 + np.exp(-margin)) - y
-            g = (cnt * r) @ x / n
-        else:
-            s = 2.0 * y - 1.0
-            hit = (s * margin < 1.0).astype(float)
-            g = (cnt * hit * -s) @ x / n
-        w = w * (1.0 - rate * reg) - rate * g
-    return w
-
-
-# Collapsed tables up to this many rows are iterated on locally.
-LOCAL_ROWS = 100_000
-
-
 def dense_gd(df: DataFrame, features: Sequence[Column], label: Column, loss: str,
              steps: int, step: float, reg: float = 0.0) -> np.ndarray:
     """Weights of a logistic or hinge model after ``steps`` full-batch steps.
 
-    Identical (x, y) rows are collapsed into a count first. When the collapsed
-    table is small (its size depends on how many distinct feature values
-    exist, not on the row count) the steps run on it in NumPy with the same
-    arithmetic; otherwise every step is one aggregation over the cached table.
+    Identical (x, y) rows are collapsed into a count first; every step is one
+    aggregation over that cached table.
     """
     d = len(features)
     cols = [f.cast("double").alias(f"x{j}") for j, f in enumerate(features)]
@@ -118,11 +92,6 @@ def dense_gd(df: DataFrame, features: Sequence[Column], label: Column, loss: str
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        rows = compact.count()
-        if rows <= LOCAL_ROWS:
-            pdf = compact.toPandas()
-            x = pdf[[f"x{j}" for j in range(d)]].to_numpy(dtype=float)
-            return _local_dense_gd(x, pdf["y"].to_numpy(float), pdf["w"].to_numpy(float), loss, steps, step, reg)
         n = compact.agg(F.sum("w")).first()[0] or 0.0
         xs = [F.col(f"x{j}") for j in range(d)]
         w = np.zeros(d)
@@ -137,102 +106,43 @@ def dense_gd(df: DataFrame, features: Sequence[Column], label: Column, loss: str
         compact.unpersist()
 
 
-def _line_margins(w: np.ndarray, idx_lists: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lens = idx_lists.map(len).to_numpy()
-    flat = np.concatenate(idx_lists.to_numpy()).astype(np.int64) if len(idx_lists) else np.zeros(0, np.int64)
-    sums = np.bincount(np.repeat(np.arange(len(lens)), lens), weights=w[flat], minlength=len(lens))
-    return sums, flat, lens
-
-
-def _partial_gradients(weights_bc, size: int):
-    def run(batches):
-        w = weights_bc.value
-        acc = np.zeros(size)
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            m, flat, lens = _line_margins(w, pdf["idx_list"])
-            r = pdf["cnt"].to_numpy() * (1.0 / (1.0 + np.exp(-m)) - pdf["y"].to_numpy())
-            acc += np.bincount(flat, weights=np.repeat(r, lens), minlength=size)
-        nz = np.nonzero(acc)[0]
-        yield pd.DataFrame({"index": nz.astype(np.int32), "g": acc[nz]})
-    return run
-
-
-def sparse_logistic_gd(rows: DataFrame, indices: str, label: str, size: int,
+def sparse_logistic_gd(rows: DataFrame, indices: str, label: str, slots: DataFrame,
                        steps: int, step: float) -> DataFrame:
-    """Logistic regression on 0/1 rows given as sorted slot arrays.
-
-    Returns a table ``(index int, weight double)`` with one row per slot.
-    Identical rows are collapsed with a count first. While the weight vector
-    is under ``BROADCAST_ROWS`` slots it is broadcast to the tasks, which
-    return per-slot partial gradients (NumPy over Arrow batches) summed by
-    one aggregation per step; beyond that the weights stay a table joined to
-    the long (row, slot) form.
+    """Logistic regression on 0/1 rows given as arrays of different slots.
+
+    ``slots`` names every slot once, as ``index``. Returns ``(index, weight)``.
+    Identical rows are collapsed with a count first. Slots that many rows hold
+    are hot keys of the join with the weights, which get exchanges of their
+    own so that such a slot's rows can be split among tasks.
     """
-    spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grouped = rows.groupBy(F.col(indices).alias("idx_list"), F.col(label).cast("double").alias("y")).agg(
+    lines = rows.groupBy(F.col(indices).alias("slots"), F.col(label).cast("double").alias("y")).agg(
         F.count(F.lit(1)).cast("double").alias("cnt")
     )
-    if size <= BROADCAST_ROWS:
-        return _broadcast_gd(grouped.repartition(parts), size, steps, step)
-    return _joined_gd(grouped, parts, size, steps, step)
-
-
-def _broadcast_gd(grouped: DataFrame, size: int, steps: int, step: float) -> DataFrame:
-    spark = grouped.sparkSession
-    lines = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = materialize(lines.withColumn("gid", F.monotonically_increasing_id()))
+    n = lines.agg(F.sum("cnt")).first()[0] or 0.0
+    long = lines.select("gid", "y", "cnt", F.explode("slots").alias("index")).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = slots.select("index", F.lit(0.0).alias("weight"))
     try:
-        n = lines.agg(F.sum("cnt")).first()[0] or 0.0
-        w = np.zeros(size)
         for t in range(1, steps + 1):
-            rate = step / math.sqrt(t)
-            bc = spark.sparkContext.broadcast(w)
-            try:
-                partial = lines.mapInPandas(_partial_gradients(bc, size), "index int, g double")
-                rows = partial.groupBy("index").agg(F.sum("g").alias("g")).collect()
-            finally:
-                bc.destroy()
-            g = np.zeros(size)
-            for r in rows:
-                g[r["index"]] = r["g"]
-            w = w - (rate / n) * g
+            if not n:
+                break
+            margins = long.join(own_exchange(weights, "index"), "index").groupBy("gid", "y", "cnt").agg(
+                F.sum("weight").alias("m"), F.collect_list("index").alias("slots")
+            )
+            residual = F.col("cnt") * (sigmoid(F.col("m")) - F.col("y"))
+            gradient = margins.select(F.explode("slots").alias("index"), residual.alias("r")).groupBy("index").agg(F.sum("r").alias("g"))
+            rate = step / math.sqrt(t) / n
+            weights = materialize(weights.join(gradient, "index", "left").select(
+                "index", (F.col("weight") - F.lit(rate) * F.coalesce(F.col("g"), F.lit(0.0))).alias("weight")
+            ))
     finally:
-        lines.unpersist()
-    table = pd.DataFrame({"index": np.arange(size, dtype=np.int32), "weight": w})
-    return spark.createDataFrame(table, "index int, weight double")
-
-
-def _joined_gd(grouped: DataFrame, parts: int, size: int, steps: int, step: float) -> DataFrame:
-    spark = grouped.sparkSession
-    # Cut the lineage once; ids assigned before the checkpoint stay fixed.
-    grouped = materialize(grouped.withColumn("gid", F.monotonically_increasing_id()).repartition(parts, "gid"))
-    long = materialize(grouped.select("gid", F.explode("idx_list").alias("index")).repartition(parts, "gid"))
-    lines = grouped.select("gid", "y", "cnt")
-    n = lines.agg(F.sum("cnt")).first()[0] or 0.0
-    weights = spark.range(size).select(F.col("id").cast("int").alias("index"), F.lit(0.0).alias("weight"))
-    for t in range(1, steps + 1):
-        rate = step / math.sqrt(t)
-        margin = long.join(weights, "index").groupBy("gid").agg(F.sum("weight").alias("m"))
-        resid = lines.join(margin, "gid", "left").select(
-            "gid", (F.col("cnt") * (sigmoid(F.coalesce(F.col("m"), F.lit(0.0))) - F.col("y"))).alias("r")
-        )
-        grad = long.join(resid, "gid").groupBy("index").agg(F.sum("r").alias("g"))
-        weights = weights.join(grad, "index", "left").select(
-            "index", (F.col("weight") - F.lit(rate / n) * F.coalesce(F.col("g"), F.lit(0.0))).alias("weight")
-        )
-        weights = materialize(weights)
+        long.unpersist()
     return weights
 
 
-def sparse_scores(rows: DataFrame, key: str, indices: str, weights: DataFrame, size: int,
-                  keep: Sequence[str]) -> DataFrame:
-    """sigmoid(w . x) for each 0/1 row (identified by the unique ``key``),
-    through the long (row, slot) form joined to the weight table."""
-    long = rows.select(key, F.explode(indices).alias("index"))
-    w = F.broadcast(weights) if size <= BROADCAST_ROWS else weights
-    margin = long.join(w, "index").groupBy(key).agg(F.sum("weight").alias("_m"))
-    return rows.join(margin, key, "left").select(
-        *keep, sigmoid(F.coalesce(F.col("_m"), F.lit(0.0))).alias("score")
-    )
+def sparse_scores(rows: DataFrame, keys: Sequence[str], indices: str, weights: DataFrame) -> DataFrame:
+    """``keys`` and, as ``score``, sigmoid(w . x) of each 0/1 row. The keys
+    identify a row; slots without a weight add nothing."""
+    long = rows.select(*keys, F.explode_outer(indices).alias("index"))
+    margin = long.join(own_exchange(weights, "index"), "index", "left").groupBy(*keys).agg(F.sum("weight").alias("_m"))
+    return margin.select(*keys, sigmoid(F.coalesce(F.col("_m"), F.lit(0.0))).alias("score"))

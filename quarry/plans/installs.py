@@ -143,10 +143,8 @@ def samples_train_test_split(spark: SparkSession, base_dir: str, seed: int = 11)
 
 
 def _install_features(spark, base_dir):
-    # The four feature columns must be set for a row to be used.
-    s = _samples(spark, base_dir)
-    for c in ("stars", "ischarge", "icon_count", "is_safe"):
-        s = s.where(F.col(c).isNotNull())
+    """Impressions with known stars; what else is missing counts as 0."""
+    s = _samples(spark, base_dir).where(F.col("stars").isNotNull()).fillna(0, ["ischarge", "icon_count", "is_safe"])
     return s.withColumn("target", F.when(F.col("label") == 1, 1.0).otherwise(0.0))
 
 

@@ -93,8 +93,8 @@ def document_text_classifier(spark: SparkSession, base_dir: str, out_dir: str |
     documents, stored as one model, scoring the unlabelled documents."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
-    # Fitted on documents with a known label; scored: documents without a labels row.
-    train = spread(docs.join(labels.where(F.col("label").isNotNull()), "doc_id")).persist()
+    labels = labels.where(F.col("label").isNotNull())  # the others are to be scored
+    train = spread(docs.join(labels, "doc_id")).persist()
     todo = spread(docs.join(labels, "doc_id", "left_anti"))
     pipeline = Pipeline(stages=[
         Tokenizer(inputCol="text", outputCol="words"),

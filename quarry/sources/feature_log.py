@@ -8,7 +8,9 @@ values are ignored. Names are kept exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,3 +42,19 @@ def valid_lines(parsed: DataFrame) -> DataFrame:
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "reason")
+
+
+def format_lines(rows: DataFrame, id_col: str, label: Column, features: Mapping[str, Column]) -> DataFrame:
+    """The opposite of ``parse_lines``: one line per row, its features written
+    ``name=value:1`` in the given order.
+
+    Null values, and those holding a character with a meaning in such lines
+    (tab, line break, colon, semicolon), give no feature, so that reading a
+    line gives back what was written.
+    """
+    items = [
+        F.when(~value.cast("string").rlike("[\\t\\n\\r:;]"), F.concat(F.lit(f"{name}="), value.cast("string"), F.lit(":1")))
+        for name, value in features.items()
+    ]
+    sign = F.when(label == 1, "1").otherwise("-1")
+    return rows.select(id_col, F.concat(sign, F.lit("\t"), F.concat_ws(";", *items)).alias("line"))

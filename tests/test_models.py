@@ -124,11 +124,12 @@ def test_linear_sgd_equals_numpy_replay(spark, sf001):
     assert [got[c] for c in cols[:3]] == pytest.approx(list(w), rel=1e-9)
 
 
-def test_svm_equals_numpy_replay(spark, sf001):
-    got = {r["feature"]: r["weight"] for r in installs.sample_svm_sgd(spark, sf001).collect()}
-    pdf = installs._install_features(spark, sf001).select("stars", "ischarge", "is_safe", "icon_count", "target").toPandas()
+def test_svm_equals_numpy_replay(spark, odd):
+    got = {r["feature"]: r["weight"] for r in installs.sample_svm_sgd(spark, odd).collect()}
+    pdf = spark.read.parquet(f"{odd}/app_samples.parquet").select("stars", "ischarge", "is_safe", "icon_count", "label").toPandas()
+    pdf = pdf[pdf.stars.notna()].fillna(0)
     x = np.column_stack([pdf.stars / 10.0, pdf.ischarge, pdf.is_safe, pdf.icon_count / 10.0]).astype(float)
-    s = 2 * pdf.target.to_numpy() - 1
+    s = np.where(pdf.label == 1, 1, -1)
     w = np.zeros(4)
     for t in range(1, 101):
         e = 1.0 / math.sqrt(t)
@@ -306,16 +307,19 @@ def test_als_fits(spark, sf001):
     assert r["training_mse"] < 0.5 * r["rating_variance"]
 
 
-def test_logistic_overrides(spark, sf001):
-    rows = installs.sample_logistic_overrides(spark, sf001).collect()
+def test_logistic_overrides(spark, odd):
+    rows = installs.sample_logistic_overrides(spark, odd).collect()
+    assert len(rows) == spark.read.parquet(f"{odd}/app_samples.parquet").where("stars is not null").count()
     assert REPORTS["sample_logistic_overrides"]["max_iter"] == 20
     assert all(r["prediction"] == (1.0 if r["my_probability"] > 0.55 else 0.0) for r in rows)
     t = np.array([r["target"] for r in rows])
     assert np.mean([r["target"] == r["prediction"] for r in rows]) >= max(t.mean(), 1 - t.mean())
 
 
-def test_document_classifier(spark, sf001):
-    rows = text.document_text_classifier(spark, sf001).collect()
+def test_document_classifier(spark, odd):
+    rows = text.document_text_classifier(spark, odd).collect()
+    labels = spark.read.parquet(f"{odd}/labels.parquet").where("quality is not null")
+    assert len(rows) == spark.read.parquet(f"{odd}/documents.parquet").join(labels, "doc_id", "left_anti").count()
     rep = REPORTS["document_text_classifier"]
     assert rep["training_accuracy"] >= rep["commonest_share"]
     assert all(r["prediction"] == (1.0 if r["probability"] > 0.5 else 0.0) for r in rows)

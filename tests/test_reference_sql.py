@@ -43,6 +43,7 @@ CASES = [
     (recommender.feature_log_parse, recommender.FEATURE_LOG_PARSE_SQL),
     (recommender.feature_dictionary, recommender.FEATURE_DICTIONARY_SQL),
     (recommender.feature_multi_hot, recommender.FEATURE_MULTI_HOT_SQL),
+    (recommender.recommender_training_lines, recommender.RECOMMENDER_TRAINING_LINES_SQL),
     (people.people_age_next_year, people.PEOPLE_AGE_NEXT_YEAR_SQL),
     (people.people_age_counts, people.PEOPLE_AGE_COUNTS_SQL),
     (people.people_row_maps, people.PEOPLE_ROW_MAPS_SQL),
