@@ -88,3 +88,18 @@ def sessions(log: DataFrame, timeout_ms: int | None = None) -> DataFrame:
     return partial.groupBy("session_id").applyInPandasWithState(
         _update(timeout_ms), OUTPUT, STATE, "update", timeout
     )
+
+
+def session_windows(log: DataFrame, gap: str, lateness: str) -> DataFrame:
+    """Event-time sessions of each word: ``session_id``, ``window_start`` (its
+    first event), ``window_end`` (``gap`` after its last) and ``num_events``.
+
+    An event exactly ``gap`` after the one before still belongs to its session,
+    and a late event may join two sessions into one. A session is closed when
+    the watermark, ``lateness`` behind the latest record, has passed its end.
+    """
+    # The watermark follows records, also those without words.
+    events = words(decode(log.withWatermark("ts", lateness)))
+    window = F.session_window("ts", gap)
+    found = events.groupBy(F.col("word").alias("session_id"), window.alias("w")).agg(F.count("*").cast("int").alias("num_events"))
+    return found.select("session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "num_events")

@@ -7,6 +7,7 @@ line gives one empty word. Case, punctuation and Unicode form are kept.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,30 @@ def subscribe(log: DataFrame, topics: Sequence[str]) -> DataFrame:
     return log.where(F.col("topic").isin(list(topics)))
 
 
+def subscription(log: DataFrame, **options: str) -> DataFrame:
+    """The records of a message log that one subscription reads.
+
+    Exactly one option names them, as for a Kafka source: ``assign`` with JSON
+    of topics and their partitions, ``subscribe`` with topics separated by
+    commas, or ``subscribePattern`` with a regular expression that the whole
+    name of a topic must match.
+    """
+    if len(options) != 1:
+        raise ValueError(f"one way to name topics is needed, not {sorted(options)}")
+    (kind, value), = options.items()
+    topic = F.col("topic")
+    if kind == "assign":
+        chosen = F.lit(False)
+        for name, partitions in json.loads(value).items():
+            chosen |= (topic == name) & F.col("kpartition").isin([int(p) for p in partitions])
+        return log.where(chosen)
+    if kind == "subscribe":
+        return subscribe(log, [t.strip() for t in value.split(",")])
+    if kind == "subscribePattern":
+        return log.where(topic.rlike(rf"\A(?:{value})\z"))
+    raise ValueError(f"unknown way to name topics: {kind!r}")
+
+
 def decode(log: DataFrame) -> DataFrame:
     return log.select("ts", F.col("value").cast("string").alias("line"))
 

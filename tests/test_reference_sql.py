@@ -6,7 +6,7 @@ import pytest
 
 from compare import compare, duckdb_rows
 from quarry.plans import connections as conn
-from quarry.plans import feed, installs, people, recommender, text
+from quarry.plans import events, feed, installs, people, recommender, text
 
 CASES = [
     (conn.conn_names_schema, conn.NAMES_SCHEMA_SQL),
@@ -44,6 +44,7 @@ CASES = [
     (recommender.feature_dictionary, recommender.FEATURE_DICTIONARY_SQL),
     (recommender.feature_multi_hot, recommender.FEATURE_MULTI_HOT_SQL),
     (recommender.recommender_training_lines, recommender.RECOMMENDER_TRAINING_LINES_SQL),
+    (events.events_hourly_windows, events.EVENTS_HOURLY_WINDOWS_SQL),
     (people.people_age_next_year, people.PEOPLE_AGE_NEXT_YEAR_SQL),
     (people.people_age_counts, people.PEOPLE_AGE_COUNTS_SQL),
     (people.people_row_maps, people.PEOPLE_ROW_MAPS_SQL),
