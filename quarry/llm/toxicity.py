@@ -159,6 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000
         .orderBy(F.xxhash64("label_doc"), "label_doc")
         .limit(max_documents)
     )
+    docs = docs.select("doc_id", "text")
     chosen = (
         docs.where("text is not null")
         .join(F.broadcast(sample), docs["doc_id"].cast("bigint") == F.col("label_doc"))
