@@ -7,6 +7,9 @@ then near copies; what stays is tokenised and packed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +25,32 @@ from quarry.session import materialize, scratch_dir
 from quarry.tables import read_table
 
 
+# Texts as they were before repeated lines went, for the stage after.
+FULL_TEXT = "text_with_repeated_lines"
+KNOWN = ("doc_id", "text", "lang", "source", "n_chars", FULL_TEXT)
+
+
+def others_apart(stage: Callable) -> Callable:
+    """The stage with all columns it doesn't know renamed while it runs, so
+    that they can't clash with its own."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"other_column_{i}" for i, c in enumerate(docs.columns) if c not in KNOWN}
+        result = stage(spark, docs.withColumnsRenamed(others), sf_dir)
+        return result.withColumnsRenamed({hidden: c for c, hidden in others.items()})
+
+    return run
+
+
+@others_apart
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.3 or more; a null text stays."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     return docs.where(passages(docs["text"], model)["score"] < TOXIC_FROM)
 
 
+@others_apart
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts, those without
     letters, and those of which the model knows no word and no part of one."""
@@ -35,16 +58,18 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(language(docs["text"], model)["known"])
 
 
+@others_apart
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts; every document stays, with
-    ``n_chars`` brought up to date. Texts that lose lines are also kept whole,
-    as ``full_text``, until it is known which documents stay."""
+    ``n_chars`` brought up to date. Texts that lose lines are also kept whole
+    until it is known which documents stay."""
     cleaned = drop_repeated_lines(docs)
     new = {"text": F.col("lines.text"), "n_chars": F.length("lines.text").cast("bigint")}
-    full = F.when(F.col("lines.n_dropped") > 0, docs["text"]).alias("full_text")
+    full = F.when(F.col("lines.n_dropped") > 0, docs["text"]).alias(FULL_TEXT)
     return cleaned.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns], full)
 
 
+@others_apart
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the greatest id of each group of near copies, as
     repeated lines stay in the greatest id too; rows without an id stay.
@@ -52,8 +77,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A repeated line whose document goes all the same returns to the greatest
     remaining document that had it, so that it stays once.
     """
-    if "full_text" not in docs.columns:  # no lines were taken out
-        docs = docs.withColumn("full_text", F.lit(None).cast("string"))
+    if FULL_TEXT not in docs.columns:  # no lines were taken out
+        docs = docs.withColumn(FULL_TEXT, F.lit(None).cast("string"))
+    docs = docs.withColumnRenamed(FULL_TEXT, "full_text")
     columns = [c for c in docs.columns if c != "full_text"]
     groups = materialize(simhash_groups(docs).select("doc_id", "component_id"))
     greatest = groups.groupBy("component_id").agg(F.max("doc_id").alias("greatest"))

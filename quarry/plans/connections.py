@@ -7,8 +7,8 @@
 from __future__ import annotations
 
 import hashlib
-import math
 
+import numpy as np
 from pyspark import StorageLevel
 
 from pyspark.ml.classification import (
@@ -21,6 +21,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -452,31 +453,22 @@ FROM conn_records WHERE src_bytes IS NOT NULL AND dst_bytes IS NOT NULL
 
 
 def conn_corr_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of continuous columns.
-
-    Two passes: slot means, then centred cross-products (d(d+1)/2 sums) in a
-    single aggregation; the d x d result is model-sized.
-    """
-    v = vectors(spark, base_dir)
-    means = scaling.slot_stats(v, "features", N, ["mean"])["mean"]
-    x = F.col("features")
-    cen = [x[i] - F.lit(float(means[i] or 0.0)) for i in range(N)]
-    row = v.agg(*[F.sum(cen[i] * cen[j]).alias(f"c{i}_{j}") for i in range(N) for j in range(i, N)]).first()
-    cov = {}
-    for i in range(N):
-        for j in range(i, N):
-            cov[(i, j)] = cov[(j, i)] = row[f"c{i}_{j}"]
-    rows = []
-    for i in range(N):
-        for j in range(N):
-            ci, cj = cov[(i, i)], cov[(j, j)]
-            if ci is None or cj is None or ci <= 0 or cj <= 0:
-                val = None
-            elif i == j:
-                val = 1.0
-            else:
-                val = max(-1.0, min(1.0, cov[(i, j)] / math.sqrt(ci * cj)))
-            rows.append((CONTINUOUS[i], CONTINUOUS[j], val))
+    """Pearson correlation of every ordered pair of continuous columns; null
+    where a column is constant."""
+    v = vectors(spark, base_dir).select(array_to_vector("features").alias("x")).persist()
+    try:
+        if v.limit(2).count() == 2:
+            corr = Correlation.corr(v, "x").first()[0].toArray()
+            least, greatest = v.select(Summarizer.metrics("min", "max").summary(F.col("x")).alias("s")).select("s.min", "s.max").first()
+            varied = least.toArray() < greatest.toArray()
+        else:
+            corr, varied = np.zeros((N, N)), np.zeros(N, bool)
+    finally:
+        v.unpersist()
+    rows = [
+        (CONTINUOUS[i], CONTINUOUS[j], float(corr[i, j]) if varied[i] and varied[j] else None)
+        for i in range(N) for j in range(N)
+    ]
     return spark.createDataFrame(rows, "column_i string, column_j string, corr double")
 
 
