@@ -112,7 +112,7 @@ class ByteLevelEncoder:
     remembered. Other tokenizers get the texts whole.
     """
 
-    PIECES = 400_000
+    PIECES = 350_000
 
     def __init__(self, spec: str):
         # Tasks run side by side already; threads within them only compete.
@@ -132,16 +132,13 @@ class ByteLevelEncoder:
         # "Ġ" stands for a space in the tokens.
         self.spaced = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.spaced[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("Ġ")]] = True
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.pool = Spans.of([])
 
     @classmethod
     def live(cls, spec: str) -> ByteLevelEncoder:
         return one_per_process("byte-level encoder", spec, lambda: cls(spec))
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.pool = Spans.of([])
-
     def _ids(self, texts: list[str]) -> Spans:
         return Spans.of([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
@@ -184,14 +181,15 @@ class ByteLevelEncoder:
         return found.take(pieces.indices.to_numpy()).joined(sizes)
 
     def _lookup(self, words: list[str]) -> Spans:
-        if len(self.known) > self.PIECES:
-            self._forget()
         new = [w for w in words if w not in self.known]
         spaced = [w for w in new if w[0] == " " and w.count(" ") == 1 and len(w) > 1]
         others = [w for w in new if w[0] != " " or w.count(" ") != 1 or len(w) == 1]
         self.known.update(zip(spaced + others, range(len(self.known), len(self.known) + len(new))))
         self.pool = self.pool + self._spaced_ids(spaced) + self._ids(others)
-        return self.pool.take(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
+        found = self.pool.take(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
+        if len(self.known) > self.PIECES:  # go on with the latest pieces
+            self.known, self.pool = dict(zip(words, range(len(words)))), found
+        return found
 
 
 class SegmentWriter:
@@ -251,7 +249,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         encoder = ByteLevelEncoder.live(spec.value)
         writer = SegmentWriter(TaskContext.get().partitionId())
         for batch in batches:
-            for part in slices(batch, limit=8 << 20):
+            for part in slices(batch, limit=4 << 20):
                 found = encoder.encode(part.column(1))
                 for doc_id, ids in zip(part.column(0).to_pylist(), np.split(found.values, np.cumsum(found.lengths)[:-1])):
                     yield from writer.add(doc_id, np.append(ids, end))
