@@ -91,11 +91,12 @@ def test_latest_per_key_ties_to_second_order(spark):
 
 
 def test_stratified_exact_counts(spark):
-    rows = [(1, "a"), (1, "b"), (2, "c"), (2, "d"), (2, "e"), (3, "f")]
-    df = spark.createDataFrame(rows, "key int, value string")
-    out = stratified_exact(df, "key", {1: 0.1, 2: 0.6, 3: 0.3}, 7, ["value"])
-    got = {r["key"]: r["n"] for r in out.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert got == {1: 1, 2: 2, 3: 1}
+    # A stratum of odd size, one seen once, one with fraction 0 and one without rows.
+    rows = [("odd", i) for i in range(7)] + [("once", 7)] + [("none", i) for i in range(8, 13)]
+    df = spark.createDataFrame(rows, "stratum string, id int")
+    out = stratified_exact(df, "stratum", {"odd": 0.5, "once": 0.01, "none": 0.0, "absent": 0.9}, 7, ["id"])
+    got = {r["stratum"]: r["n"] for r in out.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {"odd": 4, "once": 1}
 
 
 def test_split_is_repeatable_and_disjoint(spark):
@@ -116,10 +117,10 @@ def test_word_split_rules(spark):
 
 
 def test_tokenizers(spark):
-    df = spark.createDataFrame([("Hi I heard about Spark",), ("Logistic,regression,models,are,neat",), ("Añadir  x ",)], "s string")
+    df = spark.createDataFrame([("Tide tables, 1907 edition",), ("one;two;three",), ("Añadir  x ",)], "s string")
     rows = df.select(whitespace_tokens("s").alias("t"), word_tokens("s").alias("w")).collect()
-    assert [len(r["t"]) for r in rows] == [5, 1, 3]
-    assert [len(r["w"]) for r in rows] == [5, 5, 3]
+    assert [len(r["t"]) for r in rows] == [4, 1, 3]
+    assert [len(r["w"]) for r in rows] == [4, 3, 3]
     assert rows[2]["w"] == ["a", "adir", "x"]
 
 
@@ -137,13 +138,13 @@ def test_chi2_tail_values():
 
 
 def test_independence_counts_empty_cells(spark):
-    # 3 x 2 contingency table with rows (1, 2), (3, 4), (5, 6).
-    cells = [("r0", "c0", 1), ("r0", "c1", 2), ("r1", "c0", 3), ("r1", "c1", 4), ("r2", "c0", 5), ("r2", "c1", 6)]
+    # Both columns are rarer in one row: each cell is 3.5 off its expected 4.5 or 5.5.
+    cells = [("left", "up", 8), ("left", "down", 2), ("right", "up", 1), ("right", "down", 9)]
     rows = [(0, r, c) for r, c, n in cells for _ in range(n)]
     df = spark.createDataFrame(rows, "t int, r string, c string")
     got = hypothesis.independence_tests(df, ["t"], "r", "c").first()
-    assert got["statistic"] == pytest.approx(0.141414, abs=1e-6)
-    assert got["dof"] == 2
+    assert got["statistic"] == pytest.approx(2 * 3.5**2 * (1 / 4.5 + 1 / 5.5))
+    assert got["dof"] == 1
     # An empty cell: statistic equals the full-grid sum.
     df2 = spark.createDataFrame([(0, "a", "x")] * 3 + [(0, "b", "y")] * 2 + [(0, "a", "y")], "t int, r string, c string")
     got2 = hypothesis.independence_tests(df2, ["t"], "r", "c").first()
