@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,3 +75,29 @@ def slice_slots(col: str, names: Sequence[str], indices: Sequence[int], by_name:
         raise ValueError("slots selected by position and by name must not overlap")
     x = F.col(col)
     return F.array(*[x[i] for i in picked])
+
+
+def decorrelation(df: DataFrame, col: str) -> np.ndarray:
+    """The matrix M for which the slots of x M have mean square one and mean
+    products zero over all rows.
+
+    A linear model without intercept has the same predictions on x M as on x,
+    but its solver needs far fewer steps. Directions in which no row differs
+    from zero (up to rounding) are left out.
+    """
+    x = df.select(array_to_vector(F.col(col)).alias("x")).persist()
+    try:
+        s = x.select(Summarizer.metrics("count", "mean", "std").summary(F.col("x")).alias("s")).select("s.*").first()
+        n, mean, std = s["count"], s["mean"].toArray(), s["std"].toArray()
+        if n < 2:
+            return np.eye(len(mean))
+        corr = np.nan_to_num(Correlation.corr(x, "x").first()[0].toArray())
+    finally:
+        x.unpersist()
+    products = corr * np.outer(std, std) * (n - 1) / n + np.outer(mean, mean)
+    size = np.sqrt(np.diag(products))
+    size[size == 0] = 1.0
+    power, directions = np.linalg.eigh(products / np.outer(size, size))
+    kept = power > 1e-9 * power.max()
+    directions = directions[:, kept]
+    return (directions / np.sqrt(power[kept])) @ directions.T / size[:, None]

@@ -103,6 +103,17 @@ def project(x, matrix: Sequence[Sequence[float]]) -> Column:
     return F.array(*[dot(x, [row[j] for row in matrix]) for j in range(k)])
 
 
+def project_batched(x, matrix: Sequence[Sequence[float]]) -> Column:
+    """The same product computed on whole Arrow batches with NumPy, for
+    matrices too large to write out as an expression; ``x`` is never null."""
+    m = np.asarray(matrix, dtype=float)
+
+    def run(col: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(col.to_numpy()) @ m) if len(col) else [], dtype=object)
+
+    return F.pandas_udf(run, T.ArrayType(T.DoubleType()))(_col(x))
+
+
 def slotwise(x, n: int, fn) -> Column:
     """Apply ``fn(element, position)`` to each of the ``n`` slots."""
     x = _col(x)

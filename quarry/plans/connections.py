@@ -33,8 +33,8 @@ from ..features.connections import (
 from ..features import scaling
 from ..functions.random import keyed_normal
 from ..functions.vectors import (
-    all_not_null, argmin, divide_unless_zero, l1_norm, max_abs, project, squared_distances,
-    squared_distances_batched,
+    all_not_null, argmin, divide_unless_zero, l1_norm, max_abs, project, project_batched,
+    squared_distances, squared_distances_batched,
 )
 from ..models.distance import ClusterDistanceFeatures
 from ..models.intrusion import IntrusionModel, test_error
@@ -650,15 +650,24 @@ def conn_logistic_multinomial(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("conn_id", "label", "probabilities", F.element_at(names, best.cast("int")).alias("predicted_label"))
 
 
-def conn_logistic_lbfgs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unpenalised, intercept-free logistic regression over the inferred classes."""
-    v = _vec(_labelled(spark, base_dir))
+def conn_logistic_lbfgs(spark: SparkSession, base_dir: str, limit: int = 10_000) -> DataFrame:
+    """Unpenalised, intercept-free logistic regression over the inferred
+    classes, trained until it converges; an error if ``limit`` steps don't do."""
+    rows = _labelled(spark, base_dir)
+    matrix = scaling.decorrelation(rows, "features")
+    v = _vec(rows.withColumn("features", project_batched("features", matrix)))
     idx = _class_index(v)
-    data = idx.transform(v)
-    model = LogisticRegression(regParam=0.0, fitIntercept=False, maxIter=100, featuresCol="x", labelCol="class").fit(data)
+    data = idx.transform(v).select("conn_id", "label", "x", "class").persist()
+    try:
+        model = LogisticRegression(regParam=0.0, fitIntercept=False, maxIter=limit, featuresCol="x", labelCol="class").fit(data)
+    finally:
+        data.unpersist()
+    steps = model.summary.totalIterations
+    if steps >= limit:
+        raise RuntimeError(f"The regression has not converged after {limit} steps")
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=idx.labels)
     out = decoder.transform(model.transform(data)).select("conn_id", "label", "predicted_label")
-    report("conn_logistic_lbfgs", classes=idx.labels, iterations=model.summary.totalIterations)
+    report("conn_logistic_lbfgs", classes=idx.labels, iterations=steps, loss=model.summary.objectiveHistory[-1])
     return out
 
 

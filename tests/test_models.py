@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.features import scaling
 from quarry.features.connections import CONTINUOUS, NORMAL
 from quarry.plans import connections as conn
 from quarry.plans import installs, ratings, recommender, text
@@ -111,6 +112,19 @@ def test_lbfgs_beats_majority(spark, sf001):
     labels = [r["label"] for r in rows]
     share = max(labels.count(c) for c in set(labels)) / len(labels)
     assert np.mean([r["label"] == r["predicted_label"] for r in rows]) > share
+    assert 100 < REPORTS["conn_logistic_lbfgs"]["iterations"] < 2_000
+    with pytest.raises(RuntimeError, match="not converged"):
+        conn.conn_logistic_lbfgs(spark, sf001, limit=5)
+
+
+def test_decorrelated_slots(spark):
+    rows = np.random.default_rng(3).normal(5, 2, (50, 3)) * [1, 1e4, 0]  # one slot is always zero
+    rows = np.column_stack([rows, rows[:, 0] * 2, np.full(50, 7.0)])  # one doubles another, one is constant
+    matrix = scaling.decorrelation(spark.createDataFrame([(r.tolist(),) for r in rows], "v array<double>"), "v")
+    made = rows @ matrix
+    assert np.linalg.matrix_rank(made) == 3
+    again = np.linalg.eigvalsh(made.T @ made / len(rows))
+    assert again == pytest.approx([0, 0, 1, 1, 1], abs=1e-6)
 
 
 def test_linear_sgd_equals_numpy_replay(spark, sf001):

@@ -12,6 +12,7 @@ from quarry.features.connections import CONTINUOUS
 from quarry.models.intrusion import IntrusionModel
 from quarry.session import scratch_dir
 from quarry.streaming import jobs
+from quarry.streaming.learners import StreamingKMeans
 from quarry.streaming.words import LOG_SCHEMA, subscription
 
 START = dt.datetime(2026, 11, 3, 12, 0, 0)
@@ -85,6 +86,37 @@ def test_kmeans_cost_equals_a_replay(spark, days):
     assert len(found) == len(days[1])
 
 
+def test_streamed_kmeans_equals_a_replay(spark):
+    """Made-up vectors around the starting centres, so that no centre is a near tie."""
+    model = StreamingKMeans(spark, f"{scratch_dir(spark, 'kmeans')}/model", k=3, dim=4, decay=0.5, seed=1)
+    _, centres, weights = model.latest()
+    draw = np.random.default_rng(5)
+    for batch in range(3):
+        x = np.concatenate([c + draw.normal(0.1, 0.05, (20 + 10 * i, 4)) for i, c in enumerate(centres)])
+        df = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>")
+        model.update(df, batch)
+        model.update(df, batch)  # a replayed batch changes nothing
+        nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        for c in range(3):
+            joined = x[nearest == c]
+            old = weights[c] * 0.5
+            centres[c] = (centres[c] * old + joined.sum(axis=0)) / (old + len(joined))
+            weights[c] = old + len(joined)
+        _, found, sizes = model.latest()
+        assert found == pytest.approx(centres, rel=1e-9) and sizes == pytest.approx(weights)
+    labels = [r["cluster"] for r in model.predict(df).collect()]
+    assert labels == ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1).tolist()
+
+
+def test_streamed_kmeans_splits_the_largest_for_a_dying_centre(spark):
+    model = StreamingKMeans(spark, f"{scratch_dir(spark, 'kmeans')}/model", k=2, dim=2, seed=1)
+    start = model.latest()[1]
+    near = start[0] + (start[0] - start[1])
+    model.update(spark.createDataFrame([(near.tolist(),)] * 6, "features array<double>"), 0)
+    _, centres, weights = model.latest()
+    assert centres == pytest.approx(np.array([near, near])) and weights.tolist() == [3, 3]
+
+
 def test_regression_weights_equal_a_replay(spark, days):
     found = {(r["batch_date"], r["feature"]): r["weight"] for r in run_days(spark, days, jobs.regression_weights_job)}
     w = np.zeros(3)
