@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_lines, drop_near_copies, drop_unidentified
 from llm import plain
 from quarry.llm.components import connected_components
 from quarry.llm.embedding_dedup import linked_vectors
-from quarry.llm.fingerprints import fingerprint, likeness_of, piece_digests, sketch
+from quarry.llm.fingerprints import compare_versions, fingerprint, likeness_of, piece_digests
 from quarry.llm.language import UNDETERMINED, fit_language, language
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.simhash import simhash_groups
@@ -81,16 +82,31 @@ def test_components_of_paths_and_stars(spark):
     assert {r["node"]: r["component"] for r in found.collect()} == expected
 
 
-def test_likeness_follows_shared_pieces(spark):
-    a, b = prose(1, 2000), prose(2, 2000)
-    half = a[: len(a) // 2] + b[: len(b) // 2]
-    for other in (half, b):
-        x, y = set(piece_digests(a).tolist()), set(piece_digests(other).tolist())
-        assert likeness_of(sketch(a), sketch(other)) == pytest.approx(len(x & y) / len(x | y), abs=0.02)
-    assert likeness_of(sketch(a), sketch(a)) == 1.0
-    assert likeness_of(sketch(""), sketch(a)) == 0.0
-    found = table(spark, {1: a, 2: a, 3: None, 4: ""}).select(fingerprint("text")).collect()
-    assert found[0] == found[1] and found[2] == found[3]
+def plain_likeness(a: str, b: str) -> float:
+    x, y = set(piece_digests(a).tolist()), set(piece_digests(b).tolist())
+    return len(x & y) / len(x | y) if x | y else 1.0
+
+
+def test_likeness_is_the_share_of_common_pieces(spark):
+    a, b = prose(1, 30_000), prose(2, 2000)
+    others = [a, b, a[: len(a) // 2] + b, a.replace(" ", "\n", 3), "one word " * 5000, "word", "", " \n"]
+    digests = [piece_digests(t) for t in others]
+    pairs = np.array([(i, j) for i in range(len(others)) for j in range(len(others))])
+    assert likeness_of(digests, pairs).tolist() == [plain_likeness(others[i], others[j]) for i, j in pairs]
+    assert likeness_of([], np.zeros((0, 2), int)).tolist() == []
+
+
+def test_versions_are_compared(spark):
+    a, b = prose(1, 30_000), prose(2, 300)
+    rows = [(a, a + b, b), (a, a, None), (None, "", a), (b, a, b), ("", None, None)]
+    df = spark.createDataFrame(rows, "text string, first string, second string")
+    made = df.select("*", compare_versions(F.col("text"), F.col("first"), F.col("second")).alias("found"), fingerprint(F.col("text")).alias("own"))
+    for r in made.collect():
+        assert r["found"]["fingerprint"] == r["own"] and len(r["own"]) < 600
+        for other, found in zip((r["first"], r["second"]), r["found"]["others"]):
+            assert found["likeness"] == plain_likeness(r["text"] or "", other or "")
+            assert (found["fingerprint"] == r["own"]) == ((other or "") == (r["text"] or ""))
+    assert df.limit(0).select(compare_versions(F.col("text"), F.col("first"))).collect() == []
 
 
 def test_segments_are_maximal():
