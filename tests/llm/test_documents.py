@@ -143,3 +143,21 @@ def test_texts_in_unknown_scripts_go(spark):
     rows = [(i, prose(i, 40), "aa") for i in range(60)] + [(100, "ひら がな。", "aa"), (101, "中文 word5", "aa"), (102, "words", "aa"), (103, "12", "aa"), (104, None, "aa")]
     left = drop_unidentified(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
     assert {r["doc_id"] for r in left.collect()} == {*range(60), 101, 102}
+
+
+def test_planted_partners_are_found_in_a_fine_grid(spark):
+    """Made-up vectors, each with a partner at a cosine just above the threshold."""
+    draw = np.random.default_rng(7)
+    base = draw.normal(size=(1500, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside = draw.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1)[:, None] * base
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosine = 0.9301
+    partners = cosine * base + np.sqrt(1 - cosine**2) * aside
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(np.concatenate([base, partners]))]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label string").repartition(4)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in linked_vectors(df, per_cell=20).collect()}  # 13 x 13 cells
+    expected = plain.linked(rows)
+    assert all(found[i][0] <= expected[i][0] for i in expected)
+    assert sum(found[i] == expected[i] for i in expected) >= 0.99 * len(expected)
