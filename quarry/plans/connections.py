@@ -42,7 +42,7 @@ from ..models.sgd import least_squares_gd
 from ..operators.checksum import fingerprint
 from ..operators.relational import distinct_values_per_column
 from ..operators.sampling import train_test
-from ..session import job_database, report, scratch_dir, spread, stable_dir
+from ..session import job_database, materialize, report, scratch_dir, spread, stable_dir
 from ..sources.names_file import names_layout
 from ..tables import read_table
 
@@ -742,7 +742,9 @@ def conn_indexed_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     predictions; the stepwise and single-model runs must agree."""
     from pyspark.ml import Pipeline
 
-    v = _vec(_labelled(spark, base_dir))
+    # Trees are drawn by the order of rows, which a shuffle doesn't keep from one
+    # run to the next; both forests must read one stored copy.
+    v = materialize(_vec(_labelled(spark, base_dir)).select("conn_id", "label", "x"))
     label_idx = StringIndexer(inputCol="label", outputCol="indexed_label").fit(v)
     feat_idx = VectorIndexer(inputCol="x", outputCol="indexed_features", maxCategories=4).fit(v)
     train, test = _split(v)

@@ -269,6 +269,17 @@ def test_indexed_forest_agrees(spark, sf001):
     assert np.mean([r["label"] == r["predicted_label"] for r in rows]) >= 0.85
 
 
+def test_indexed_forest_agrees_when_rows_arrive_in_another_order(spark, sf001, monkeypatch):
+    labelled = conn._labelled
+
+    def shuffled(*args):
+        df = labelled(*args)
+        return df.mapInPandas(lambda batches: (b.sample(frac=1, random_state=np.random.default_rng()) for b in batches), df.schema)
+
+    monkeypatch.setattr(conn, "_labelled", shuffled)
+    assert conn.conn_indexed_forest(spark, sf001).count()
+
+
 def test_scaler_save_load_equals_standard_scale(spark, sf001):
     a = {r["conn_id"]: r["scaled"] for r in conn.conn_scaler_save_load(spark, sf001).collect()}
     b = {r["conn_id"]: r["scaled"] for r in conn.conn_standard_scale(spark, sf001).collect()}
