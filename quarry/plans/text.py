@@ -70,7 +70,9 @@ def bio_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     tf = terms.groupBy("person_id", "term").agg(F.count(F.lit(1)).cast("double").alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1.0))
-    out = tf.join(own_exchange(df, "term"), "term").select("person_id", "term", "tf", (F.col("tf") * idf).alias("tfidf"), "df")
+    # Sizes are guessed from the files, before bios are split into terms, so a
+    # broadcast could take every term of every bio through the driver.
+    out = tf.join(own_exchange(df, "term").hint("merge"), "term").select("person_id", "term", "tf", (F.col("tf") * idf).alias("tfidf"), "df")
     return out.select("person_id", "term", "tf", "tfidf",
                       F.when(F.col("df") >= 2, F.col("tfidf")).otherwise(F.lit(0.0)).alias("tfidf_min2"))
 

@@ -3,7 +3,7 @@ scan, native jobs stay free of Python evaluation, and de-duplication of
 identical copies is a hash aggregate."""
 
 from quarry.plans import connections as conn
-from quarry.plans import feed, installs
+from quarry.plans import feed, installs, text
 
 
 def _plan(df, capsys) -> str:
@@ -32,3 +32,7 @@ def test_copies_removed_by_hash_aggregate(spark, sf001, capsys):
     plan = _plan(installs.app_install_rate(spark, sf001), capsys)
     read = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema") and "listed_at" in ln][0]
     assert "designer" not in read and "comment_num" not in read
+
+
+def test_terms_of_bios_are_not_broadcast(spark, sf001, capsys):
+    assert "Broadcast" not in _plan(text.bio_tfidf(spark, sf001), capsys)
