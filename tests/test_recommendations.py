@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from quarry.models.sgd import sparse_logistic_gd
 from quarry.models.top_items import first_unowned, top_inner_products
 from quarry.plans import installs, ratings, recommender
 from quarry.sources.feature_log import parse_lines, valid_lines
@@ -141,3 +142,19 @@ def test_holdout_equals_a_numpy_replay(spark):
     assert (got["train_rows"], got["test_rows"]) == (n, test.sum())
     assert got["accuracy"] == pytest.approx(((score > 0) == (y[test] == 1)).mean())
     assert got["auc"] == pytest.approx(auc, abs=1e-4)
+
+
+@pytest.mark.parametrize("block", [1, 40, 1 << 21])
+def test_weights_do_not_depend_on_blocks(spark, block):
+    draw = np.random.default_rng(3)
+    x = draw.random((60, 30)) < 0.2
+    x[:, 0], x[5], x[:, 29] = True, False, False  # a slot of all rows, a row without slots, a slot without rows
+    y = (draw.random(60) < 0.4).astype(float)
+    w = np.zeros(30)
+    for t in range(1, 5):
+        w -= 0.5 / np.sqrt(t) / 60 * (1 / (1 + np.exp(-(x @ w))) - y) @ x
+    rows = [(np.flatnonzero(r).tolist(), float(v)) for r, v in zip(x, y)]
+    df = spark.createDataFrame(rows, "slots array<int>, y double").repartition(3)
+    slots = spark.range(30).selectExpr("cast(id as int) as index")
+    found = {r["index"]: r["weight"] for r in sparse_logistic_gd(df, "slots", "y", slots, 4, 0.5, block).collect()}
+    assert [found[i] for i in range(30)] == pytest.approx(w.tolist(), rel=1e-12, abs=1e-15)
