@@ -110,7 +110,8 @@ def feature_weights_sgd(spark: SparkSession, base_dir: str, out_dir: str | None
 def feature_weights_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank-sum ROC area of sigmoid(w . x) over the training lines."""
     rows, _, weights = _trained(spark, base_dir)
-    res = areas(sparse_scores(rows, ["line_id", "label"], "indices", weights), "score", "label")
+    scored = materialize(sparse_scores(rows, ["line_id", "label"], "indices", weights))
+    res = areas(scored, "score", "label")
     return res.select(F.col("rank_sum_auc").alias("auc"), "positives", "negatives")
 
 
