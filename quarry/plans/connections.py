@@ -742,12 +742,13 @@ def conn_indexed_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     predictions; the stepwise and single-model runs must agree."""
     from pyspark.ml import Pipeline
 
-    # Trees are drawn by the order of rows, which a shuffle doesn't keep from one
-    # run to the next; both forests must read one stored copy.
-    v = materialize(_vec(_labelled(spark, base_dir)).select("conn_id", "label", "x"))
+    v = _vec(_labelled(spark, base_dir))
     label_idx = StringIndexer(inputCol="label", outputCol="indexed_label").fit(v)
     feat_idx = VectorIndexer(inputCol="x", outputCol="indexed_features", maxCategories=4).fit(v)
     train, test = _split(v)
+    # Trees are drawn by the order of rows, which a shuffle doesn't keep from one
+    # run to the next; both forests must read one stored copy.
+    train = materialize(train.select("label", "x"))
     forest = RandomForestClassifier(labelCol="indexed_label", featuresCol="indexed_features", numTrees=10, seed=1)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=label_idx.labels)
 
