@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..evaluation.binary import areas
+from ..features.multi_hot import multi_hot
 from ..models.sgd import sparse_logistic_gd, sparse_scores
 from ..models.top_items import first_unowned
 from ..operators.ordering import dense_index
@@ -62,17 +63,10 @@ SELECT feature, CAST(ROW_NUMBER() OVER (ORDER BY feature) - 1 AS INTEGER) AS ind
 """
 
 
-def _multi_hot(valid: DataFrame, dictionary: DataFrame, key: str = "line_id") -> DataFrame:
-    """Each line's different slots, sorted; names the dictionary lacks are ignored."""
-    names = valid.select(key, "label", F.explode(F.array_distinct("features")).alias("feature"))
-    slots = names.join(own_exchange(dictionary, "feature"), "feature")
-    return slots.groupBy(key, "label").agg(F.sort_array(F.collect_list("index")).alias("indices"))
-
-
 def _encoded(spark, base_dir):
     valid = valid_lines(_parsed(spark, base_dir))
     dictionary = materialize(_dictionary(valid))
-    return _multi_hot(valid, dictionary), dictionary
+    return multi_hot(valid, "features", dictionary), dictionary
 
 
 def feature_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,9 +188,9 @@ def install_model_holdout(spark: SparkSession, base_dir: str, steps: int = 10, s
     rows = materialize(parsed.select("line_id.*", "label", "features"))
     train, test = rows.where("not test"), rows.where("test")
     dictionary = materialize(_dictionary(train))
-    weights = sparse_logistic_gd(_multi_hot(train, dictionary, "sample_id"), "indices", "label", dictionary, steps, step)
+    weights = sparse_logistic_gd(multi_hot(train.select("sample_id", "label", "features"), "features", dictionary), "indices", "label", dictionary, steps, step)
     # Lines whose names are all new keep a score, that of no evidence.
-    known = test.select("sample_id", "label").join(_multi_hot(test, dictionary, "sample_id").drop("label"), "sample_id", "left")
+    known = test.select("sample_id", "label").join(multi_hot(test.select("sample_id", "features"), "features", dictionary), "sample_id", "left")
     scored = materialize(sparse_scores(known, ["sample_id", "label"], "indices", weights))
     trained = train.count()
     right = F.avg(((F.col("score") > 0.5) == (F.col("label") == 1)).cast("double"))

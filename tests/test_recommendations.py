@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from quarry.features.multi_hot import _packed, multi_hot
 from quarry.models.sgd import sparse_logistic_gd
 from quarry.models.top_items import first_unowned, top_inner_products
 from quarry.plans import installs, ratings, recommender
@@ -158,3 +159,24 @@ def test_weights_do_not_depend_on_blocks(spark, block):
     slots = spark.range(30).selectExpr("cast(id as int) as index")
     found = {r["index"]: r["weight"] for r in sparse_logistic_gd(df, "slots", "y", slots, 4, 0.5, block).collect()}
     assert [found[i] for i in range(30)] == pytest.approx(w.tolist(), rel=1e-12, abs=1e-15)
+
+
+@pytest.mark.parametrize("block", [1 << 21, 40])
+def test_multi_hot_rows_keep_their_slots_in_blocks_of_any_size(spark, block):
+    draw = np.random.default_rng(3)
+    names = [f"n{i}" for i in range(50)]
+    lines = [(i % 90 or None, float(i % 2), draw.choice(names, draw.integers(0, 9)).tolist()) for i in range(120)]
+    lines += [(200, 1.0, ["new"]), (201, 0.0, ["new", "n3", "n3", ""])]
+    slots = {n: i for i, n in enumerate(names[:45])}
+    rows = spark.createDataFrame(lines, "id long, label double, names array<string>").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = multi_hot(rows, "names", spark.createDataFrame(list(slots.items()), "feature string, index int"), block)
+        packed = _packed(rows, block).select("_names").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(packed) == 3 if block > 500 else len(packed) > 6
+    assert all(len(r["_names"]) == len(set(r["_names"])) for r in packed)
+    assert found.dtypes == [("id", "bigint"), ("label", "double"), ("indices", "array<int>")]
+    expected = [(i, y, sorted({slots[n] for n in own if n in slots})) for i, y, own in lines]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(repr(r) for r in expected if r[2])
