@@ -7,10 +7,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from ..session import materialize
 
 # Digits to which logistic scores are compared.
 DIGITS = 12
+# Places of a ranking that a task compares with each other.
+SPAN = 1 << 20
 
 
 def _ranking(items: DataFrame, slack: float) -> DataFrame:
@@ -46,6 +50,61 @@ def _ranking(items: DataFrame, slack: float) -> DataFrame:
     )
 
 
+def _passing(items: DataFrame, most: int) -> DataFrame:
+    """``until``, ``place`` and ``beaten``, the number of items at earlier places
+    with a lesser id, of items for which that is below ``most``. Tasks count
+    ``SPAN`` places each on their own, so the number may be too low, never too high.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = []  # ids so far
+        for batch in batches:
+            beaten = []
+            for item in batch.column(2).to_pylist():
+                at = 0 if item is None else bisect_left(least, item)
+                beaten.append(at)
+                if item is not None and at < most:
+                    least.insert(at, item)
+                    del least[most:]
+            beaten = pa.array(beaten, pa.int32())
+            found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), beaten], ["until", "place", "beaten"])
+            yield found.filter(pc.less(beaten, most))
+
+    last = items.agg(F.max("place")).first()[0] or 0
+    ordered = items.select("until", "place", "item").repartitionByRange(1 + last // SPAN, "place").sortWithinPartitions("place")
+    return ordered.mapInArrow(run, "until bigint, place bigint, beaten int")
+
+
+def _candidates(users: DataFrame, ranking: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """``user``, ``user_part`` and ``place`` of items that may be among a user's
+    first ``k``, and a place that none of them exceeds.
+
+    These are the unowned places up to the user's ``last``, and later ones whose
+    scores may tie with them. An earlier item with a lesser id is always
+    preferred, so a later item with ``k`` of those that the user lacks is out.
+    Among many near ties, that leaves few.
+    """
+    # Only the head of the ranking is needed: as many places as the largest user owns, and k.
+    head = ranking.where(F.col("place") <= (users.agg(F.max("last")).first()[0] or 0))
+    furthest = head.agg(F.max("until")).first()[0] or 0
+    # Users go by the least power of two that reaches k and the places they own there, so that those who own few get short lists.
+    held = F.size(F.filter("owned", lambda p: p <= furthest))
+    users = users.withColumn("level", F.ceil(F.log2(held + k)).cast("int"))
+    levels = users.agg(F.max("level")).first()[0] or 0
+    passing = _passing(ranking.where(F.col("place") <= furthest), 1 << levels)
+    reached = F.filter(F.sequence(F.lit(0), F.lit(levels)), lambda level: F.col("beaten") < F.pow(F.lit(2), level))
+    passing = passing.select("until", "place", F.explode(reached).alias("level")).groupBy("until", "level").agg(F.collect_list("place").alias("late"))
+    ends = users.select("last", "level").distinct().join(head.select(F.col("place").alias("last"), "until"), "last")
+    ends = ends.join(passing, ["until", "level"], "left").select(
+        "last", "level", F.filter(F.coalesce("late", F.array().cast("array<bigint>")), lambda p: p > F.col("last")).alias("late")
+    )
+    places = F.concat(F.sequence(F.lit(0).cast("bigint"), "last"), "late")
+    wanted = users.join(own_exchange(ends, "last", "level"), ["last", "level"]).select(
+        "user", F.col("part").alias("user_part"), F.explode(F.array_except(places, F.col("owned"))).alias("place")
+    )
+    return wanted, furthest
+
+
 def first_unowned(users: DataFrame, items: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     """The ``k`` items each user lacks with the highest sigmoid(user part + item part).
 
@@ -69,15 +128,7 @@ def first_unowned(users: DataFrame, items: DataFrame, owned: DataFrame, k: int)
     users = users.join(places, "user", "left").withColumn("owned", F.coalesce("owned", F.array().cast("array<bigint>")))
     near = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.size("owned").cast("bigint") + (k - 1)), F.col("owned"))
     users = materialize(users.withColumn("last", F.least(near[k - 1], F.lit(n - 1).cast("bigint"))).where(F.lit(n > 0)))
-    # Only the head of the ranking is needed: as many places as the largest user owns, and k.
-    furthest = users.agg(F.max("last")).first()[0] or 0
-    head = ranking.where(F.col("place") <= furthest)
-    ends = head.select(F.col("place").alias("last"), "until")
-    wanted = users.join(own_exchange(ends, "last"), "last").select(
-        "user", F.col("part").alias("user_part"),
-        F.explode(F.array_except(F.sequence(F.lit(0).cast("bigint"), "until"), F.col("owned"))).alias("place"),
-    )
-    furthest = head.agg(F.max("until")).first()[0] or 0
+    wanted, furthest = _candidates(users, ranking, k)
     scored = wanted.join(own_exchange(ranking.where(F.col("place") <= furthest), "place"), "place").select(
         "user", "item", sigmoid(F.col("user_part") + F.col("part")).alias("score")
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from quarry.features.multi_hot import _packed, multi_hot
+from quarry.models import top_items
 from quarry.models.sgd import sparse_logistic_gd
 from quarry.models.top_items import first_unowned, top_inner_products
 from quarry.plans import installs, ratings, recommender
@@ -48,6 +49,33 @@ def test_first_unowned_equals_scoring_all_pairs(spark, shift):
         assert found[u] == best([(sigmoid(part + p), i) for i, p in parts.items() if i not in owned[u]], 10), u
 
 
+def test_near_ties_leave_few_candidates(spark):
+    draw = np.random.default_rng(6)
+    # Parts a rounding error apart, and some that only a few users tell apart.
+    parts = {f"i{n}": 0.25 + float(e) for n, e in enumerate(draw.choice([1e-16, 2e-13], 1500) * draw.integers(0, 9, 1500))}
+    users = {f"u{n}": float(p) for n, p in enumerate(draw.normal(size=40))}
+    owned = {u: set(draw.choice(sorted(parts), n % 7 * 5).tolist()) for n, u in enumerate(users)}
+    pairs = spark.createDataFrame([(u, i) for u, own in owned.items() for i in own], "user string, item string")
+    tables = [spark.createDataFrame(list(t.items()), f"{n} string, part double") for t, n in ((users, "user"), (parts, "item"))]
+    rows = []
+
+    def counted(*args):
+        found, furthest = candidates(*args)
+        rows.append(found.count())
+        return found, furthest
+
+    candidates, top_items._candidates = top_items._candidates, counted
+    try:
+        found = defaultdict(list)
+        for r in first_unowned(*tables, pairs, 10).orderBy("user", "rank").collect():
+            found[r["user"]].append(r["item"])
+    finally:
+        top_items._candidates = candidates
+    for u, part in users.items():
+        assert found[u] == best([(sigmoid(part + p), i) for i, p in parts.items() if i not in owned[u]], 10), u
+    assert rows[0] < 200 * len(users)
+
+
 @pytest.mark.parametrize("per_pass,block", [(1 << 19, 1 << 14), (16, 5)])
 def test_inner_products_equal_scoring_all_pairs(spark, per_pass, block):
     draw = np.random.default_rng(8)
