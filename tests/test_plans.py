@@ -4,6 +4,7 @@ identical copies is a hash aggregate."""
 
 from quarry.plans import connections as conn
 from quarry.plans import feed, installs, text
+from quarry.sources.text import vector_layouts
 
 
 def _plan(df, capsys) -> str:
@@ -36,3 +37,30 @@ def test_copies_removed_by_hash_aggregate(spark, sf001, capsys):
 
 def test_terms_of_bios_are_not_broadcast(spark, sf001, capsys):
     assert "Broadcast" not in _plan(text.bio_tfidf(spark, sf001), capsys)
+
+
+def _matches_inside_lambdas(expression, inside=False) -> int:
+    inside = inside or expression.nodeName() == "LambdaFunction"
+    children = expression.children()
+    found = sum(_matches_inside_lambdas(children.apply(i), inside) for i in range(children.size()))
+    return found + (inside and expression.nodeName() == "RegExpExtract")
+
+
+def test_sparse_vector_lines_are_matched_once_not_once_per_slot(spark):
+    parsed = vector_layouts(spark.createDataFrame([("(1.0,(3,[0],[2.5]))",)], "value string"), 3)
+    expressions = parsed._jdf.queryExecution().optimizedPlan().expressions()
+    assert sum(_matches_inside_lambdas(expressions.apply(i)) for i in range(expressions.size())) == 0
+
+
+def test_odd_vector_lines(spark):
+    lines = [
+        "(1.0,(3,[2,0],[4.0,2.5]))", "(1.0,(3,[2,0],[4.0,2.5]))", "(0.0,(3,[],[]))", "(0.0,(9,[7,-1,1],[1.0,2.0,3.0]))",
+        " ( 1.0 , ( 3 , [ 1 ] , [ 6.0 ] ) ) ", "(0.0,[1.0,2.0,3.0])", "1.0,7.0 8.0 9.0", "[1.0,2.0,3.0]", None,
+    ]
+    # In one partition, so that rows keep their order.
+    table = spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1)
+    assert [tuple(r) for r in vector_layouts(table, 3).collect()] == [
+        ("sparse", 1.0, [2.5, 0.0, 4.0]), ("sparse", 1.0, [2.5, 0.0, 4.0]), ("sparse", 0.0, [0.0, 0.0, 0.0]),
+        ("sparse", 0.0, [0.0, 3.0, 0.0]), ("sparse", 1.0, [0.0, 6.0, 0.0]), ("dense", 0.0, [1.0, 2.0, 3.0]),
+        ("pair", 1.0, [7.0, 8.0, 9.0]), ("bare", None, [1.0, 2.0, 3.0]), ("pair", None, None),
+    ]
