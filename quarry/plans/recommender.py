recommender_training_lines: join impressions and devices once, not twice

Symptom: The job shuffled about four times the size of its input.
Evidence: The plan held every exchange twice. The lines were made once for the text files and, as nothing kept them with their ids, all over again for the result.
Fix: The lines are stored with their ids in a scratch folder; the text files and the result are read from there.
Effect: at 1 GB of input CPU 646 -> 397 s, shuffle 2.98 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2234 -> 1536 s, shuffle 18.63 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 7.43 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 636 -> 415 s, shuffle 3.00 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -156,7 +156,11 @@ def _impression_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommender_training_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impressions as the lines that the install model is trained on, also
     written as text files."""
-    lines = _impression_lines(spark, base_dir).select("sample_id", "line")
+    # Stored with their ids, so that impressions and devices are joined once for
+    # both the text files and the result.
+    stored = scratch_dir(spark, "impression_lines")
+    _impression_lines(spark, base_dir).select("sample_id", "line").write.parquet(stored)
+    lines = spark.read.parquet(stored)
     target = out_dir or scratch_dir(spark, "training_lines")
     lines.select("line").write.mode("overwrite").text(target)
     report("recommender_training_lines", path=target)

@@ -3,7 +3,7 @@ scan, native jobs stay free of Python evaluation, and de-duplication of
 identical copies is a hash aggregate."""
 
 from quarry.plans import connections as conn
-from quarry.plans import feed, installs, text
+from quarry.plans import feed, installs, recommender, text
 from quarry.sources.text import vector_layouts
 
 
@@ -39,6 +39,11 @@ def test_terms_of_bios_are_not_broadcast(spark, sf001, capsys):
     assert "Broadcast" not in _plan(text.bio_tfidf(spark, sf001), capsys)
 
 
+def test_training_lines_are_made_once(spark, sf001, capsys):
+    plan = _plan(recommender.recommender_training_lines(spark, sf001), capsys)
+    assert "Exchange" not in plan and "app_samples" not in plan
+
+
 def _matches_inside_lambdas(expression, inside=False) -> int:
     inside = inside or expression.nodeName() == "LambdaFunction"
     children = expression.children()

@@ -148,6 +148,22 @@ def test_written_lines_read_back(spark):
     assert back == {1: (1.0, ["app=a b", "dev=É"]), 4: (1.0, ["app="])}
 
 
+def test_training_lines_of_odd_impressions(spark, tmp_path):
+    # Made-up impressions: one comes twice, one without values or a known device,
+    # one with an id that another impression has too.
+    fields = "sample_id long, event_local_time string, label int, hitop_id string, device_id string, screen string, author string, sversion string, ischarge int, mnc string"
+    first = (1, "2024-01-01", 1, "a", "d1", "s", "x:y", "v 1", 0, "n")
+    rows = [first, first, (2, "2024-01-01", 0, None, None, None, None, None, None, None), (3, "2024-01-02", 0, "b", "d2", None, "", None, 1, None), (3, "2024-01-03", 0, "b", "d2", None, "", None, 1, None)]
+    devices = [("d1", "high"), ("d1", "high"), ("d2", None)]
+    expected = [(1, "1\tapp=a:1;dev=d1:1;screen=s:1;pay=high:1;ver=v 1:1;charge=0:1;net=n:1"), (2, "-1\t")] + 2 * [(3, "-1\tapp=b:1;dev=d2:1;author=:1;charge=1:1")]
+    for name, impressions, lines in (("odd", rows, expected), ("empty", [], [])):
+        base, target = f"{tmp_path}/{name}", f"{tmp_path}/{name}_lines"
+        spark.createDataFrame(impressions, fields).write.parquet(f"{base}/app_samples.parquet")
+        spark.createDataFrame(devices, "device_id string, pay_ability string").write.parquet(f"{base}/device_apps.parquet")
+        assert sorted(map(tuple, recommender.recommender_training_lines(spark, base, target).collect())) == lines
+        assert sorted(r["value"] for r in spark.read.text(target).collect()) == sorted(x for _, x in lines)
+
+
 def test_holdout_equals_a_numpy_replay(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     lines = {r["sample_id"]: r["line"] for r in recommender.recommender_training_lines(spark, base).collect()}
