op2_embedding_near_dedup: send vectors once per group of cells, not once per cell

Symptom: With five times the vectors, the near-duplicate search shuffled seven times as much and used more than seven times the CPU per run.
Evidence: Each vector was copied to every cell that it visits, and the number of cells it visits rises with the number of cells: 1,913,317 rows were exchanged for 51,282 vectors.
Fix: Neighbouring cells are kept in groups of up to 4 MB of vectors a side, and a vector is sent once to each group with the list of cells that it visits there. It is compared with the same cells as before. Placing a vector in its cell no longer needs a join.
Effect: at 0.6 GB of input CPU 623 -> 429 s, shuffle 1.75 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2804 -> 1093 s, shuffle 44.65 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 0.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 672 -> 352 MB; with hot keys, at 0.6 GB of input CPU 674 -> 540 s, shuffle 1.01 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -3,25 +3,30 @@
 Each half of the vectors has a codebook of its own; the pairs of codewords
 form a grid of cells. A vector is stored in one cell and looks for partners in
 the cells nearest to it, in order of distance, until the chance that a partner
-lies beyond is small; every candidate is then verified.
+lies beyond is small; every candidate is then verified. Cells next to each other
+are kept in one group, to which a vector is sent once for all that it visits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.components import connected_components
 from quarry.operators.relational import own_exchange
 from quarry.session import materialize
 
-# Vectors of one cell compared in one group, on either side.
+# Vectors compared at once, on either side.
 BLOCK = 1024
+# Bytes of the vectors of a group, on either side, unless a block takes more.
+GROUP_BYTES = 4 << 20
 
 
 def _units(vectors: list[bytes]) -> np.ndarray:
@@ -83,14 +88,26 @@ class Grid:
         return cells[near[: np.count_nonzero(joint <= self.reach**2)]]
 
 
-def fit_grid(classes: DataFrame, threshold: float, recall: float, sample: int, per_cell: int) -> Grid | None:
-    """Codebooks from ``sample`` vectors at most, chosen by a hash.
+def list_by_group(visits: list[np.ndarray], group_of: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    """The cells that each vector visits as one ``(group, visits)`` for each group."""
+    cells, owner = np.concatenate(visits), np.repeat(np.arange(len(visits)), [len(v) for v in visits])
+    groups = group_of(cells)
+    order = np.lexsort((groups, owner))
+    cells, owner, groups = cells[order], owner[order], groups[order]
+    first = np.flatnonzero(np.diff(owner, prepend=-1) | (np.diff(groups, prepend=groups[0]) != 0))
+    lists = pa.ListArray.from_arrays(pa.array([*first, len(cells)], pa.int32()), pa.array(cells, pa.int64()))
+    entries = pa.StructArray.from_arrays([pa.array(groups[first], pa.int64()), lists], ["group", "visits"])
+    ends = np.searchsorted(owner[first], np.arange(len(visits) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)
+
+
+def fit_grid(classes: DataFrame, n: int, threshold: float, recall: float, sample: int, per_cell: int) -> Grid | None:
+    """Codebooks from ``sample`` of the ``n`` vectors at most, chosen by a hash.
 
     A partner at the threshold lies ``sqrt(2 - 2 * threshold)`` away, in a
     direction that is as good as random to the borders between cells. The
     reach covers the share ``recall`` of such steps over the nearest borders.
     """
-    n = classes.count()
     rows = classes.orderBy(F.xxhash64("id")).limit(sample).select("unit").collect()
     if not rows:
         return None
@@ -124,6 +141,30 @@ def _match(visitors: np.ndarray, members: np.ndarray, ids: np.ndarray, others: n
     return counts, [p for p in pairs if p[0] != p[1]]
 
 
+def _match_cells(members: pa.Table, visitors: pa.Table, threshold: float) -> tuple[np.ndarray, set[tuple[int, int]]]:
+    """Compare each visitor with the members of the cells it visits: how many
+    rows it is linked with, and links that connect all that is connected."""
+    members = members.drop_columns("visits").sort_by("home")
+    units, others, copies = _units(members["unit"].to_pylist()), members["id"].to_numpy(), members["copies"].to_numpy()
+    asking, ids = _units(visitors["unit"].to_pylist()), visitors["id"].to_numpy()
+    visits = visitors["visits"].combine_chunks()
+    visited, who = pc.list_flatten(visits).to_numpy(), pc.list_parent_indices(visits).to_numpy()
+    order = np.argsort(visited, kind="stable")
+    visited, who = visited[order], who[order]
+    counts, pairs = np.zeros(len(ids), np.int64), set()
+    cells, starts = np.unique(members["home"].to_numpy(), return_index=True)
+    for cell, start, end in zip(cells, starts, [*starts[1:], len(others)]):
+        rows = who[np.searchsorted(visited, cell) : np.searchsorted(visited, cell, "right")]
+        for i in range(0, len(rows), BLOCK):
+            row = rows[i : i + BLOCK]
+            for j in range(start, end, BLOCK):
+                column = slice(j, min(j + BLOCK, end))
+                found, links = _match(asking[row], units[column], ids[row], others[column], copies[column], threshold)
+                counts[row] += found
+                pairs.update(links)
+    return counts, pairs
+
+
 def linked_vectors(
     vectors: DataFrame, threshold: float = 0.93, recall: float = 0.999, sample: int = 8_192, per_cell: int = 512
 ) -> DataFrame:
@@ -135,10 +176,11 @@ def linked_vectors(
     Null and zero vectors, and those with null or non-finite components or a
     null label or id, link with nothing; vectors of unequal length neither.
 
-    Rows with the same vector and label are compared as one. Full cells are cut
-    into blocks of about a thousand vectors that are compared block by block;
-    a block returns counts and a spanning forest, never all pairs. The codebooks
-    come from ``sample`` vectors; all vectors are stored and looked up.
+    Rows with the same vector and label are compared as one. Full groups of cells
+    are cut into parts that meet each other once; vectors are compared in blocks
+    of about a thousand, which return counts and a spanning forest, never all
+    pairs. The codebooks come from ``sample`` vectors; all vectors are stored and
+    looked up.
     """
     whole = F.col("embedding").cast("array<double>")
     sound = (
@@ -164,64 +206,70 @@ def linked_vectors(
         .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
         .withColumn("unit", unit("vector")).drop("vector")
     )
-    grid = fit_grid(classes, threshold, recall, sample, per_cell)
+    n, largest = classes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    grid = fit_grid(classes, n or 0, threshold, recall, sample, per_cell)
+    if grid is None:
+        return vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").cast("bigint").alias("component_id"))
+    # As many groups of neighbouring cells as the largest label needs.
+    part = max(BLOCK, GROUP_BYTES // (8 * sum(b.shape[1] for b in grid.books)))
+    groups, cells = math.ceil(largest / part), math.prod(len(b) for b in grid.books)
+
+    def group_of(cell: np.ndarray) -> np.ndarray:
+        return np.where(cell < 0, cell, cell * groups // cells)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = batch.column(1).to_pylist()
-            ids = batch.column(0).to_numpy()
+            units = batch.column("unit").to_pylist()
             for size in {len(u) for u in units}:
                 at = [i for i, u in enumerate(units) if len(u) == size]
                 if size == 8 * sum(b.shape[1] for b in grid.books):
                     homes, visits = grid.cells(_units([units[i] for i in at]))
                 else:  # another length than most: one cell of its own
                     homes, visits = np.full(len(at), -size), [np.array([-size])] * len(at)
+                placed = [pa.array(homes, pa.int64()), pa.array(group_of(homes), pa.int64()), list_by_group(visits, group_of)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[at]), pa.array(homes, pa.int64()), pa.array(visits, pa.list_(pa.int64()))], ["id", "home", "visits"]
+                    [*batch.take(pa.array(at)).columns, *placed], [*batch.schema.names, "home", "home_group", "asked"]
                 )
 
-    if grid is None:
-        return vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").cast("bigint").alias("component_id"))
-    placed = materialize(
-        classes.join(classes.select("id", "unit").mapInArrow(place, "id bigint, home bigint, visits array<bigint>"), "id")
-    )
-    stored = placed.select("label", F.col("home").alias("cell"), "id", "copies", "unit", F.lit(True).alias("member"))
-    asking = placed.select("label", F.explode("visits").alias("cell"), "id", "copies", "unit", F.lit(False).alias("member"))
+    compared = classes.select("label", "id", "copies", "unit")
+    places = T.StructType().add("home", T.LongType()).add("home_group", T.LongType())
+    places.add("asked", T.ArrayType(T.StructType().add("group", T.LongType()).add("visits", T.ArrayType(T.LongType()))))
+    placed = materialize(compared.mapInArrow(place, T.StructType([*compared.schema.fields, *places.fields])))
+    stored = placed.select(*compared.columns, "home", F.col("home_group").alias("group"), F.lit(None).cast("array<bigint>").alias("visits"), F.lit(True).alias("member"))
+    asking = placed.select(*compared.columns, "home", F.inline("asked"), F.lit(False).alias("member"))
     sizes = (
-        stored.select("label", "cell", "member").union(asking.select("label", "cell", "member"))
-        .groupBy("label", "cell")
+        stored.select("label", "group", "member").union(asking.select("label", "group", "member"))
+        .groupBy("label", "group")
         .agg(
-            F.ceil(F.count_if("member") / BLOCK).cast("int").alias("member_blocks"),
-            F.ceil(F.count_if(~F.col("member")) / BLOCK).cast("int").alias("visitor_blocks"),
+            F.ceil(F.count_if("member") / part).cast("int").alias("member_parts"),
+            F.ceil(F.count_if(~F.col("member")) / part).cast("int").alias("visitor_parts"),
         )
-        .where("member_blocks > 0")
+        .where("member_parts > 0")
     )
-    # Each block of members meets each block of visitors of its cell once.
-    own = F.pmod(F.xxhash64("id"), F.when(F.col("member"), F.col("member_blocks")).otherwise(F.col("visitor_blocks"))).cast("int")
-    across = F.explode(F.sequence(F.lit(0), F.when(F.col("member"), F.col("visitor_blocks")).otherwise(F.col("member_blocks")) - 1))
+    # Each part of the members meets each part of the visitors of its group once.
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("member"), F.col("member_parts")).otherwise(F.col("visitor_parts"))).cast("int")
+    across = F.explode(F.sequence(F.lit(0), F.when(F.col("member"), F.col("visitor_parts")).otherwise(F.col("member_parts")) - 1))
     dealt = (
-        stored.union(asking).join(own_exchange(sizes, "cell"), ["label", "cell"])
+        stored.union(asking).join(own_exchange(sizes, "group"), ["label", "group"])
         .select("*", own.alias("own"), across.alias("across"))
         .select(
-            "label", "cell", "id", "copies", "unit", "member",
-            F.when(F.col("member"), F.col("own")).otherwise(F.col("across")).alias("row_block"),
-            F.when(F.col("member"), F.col("across")).otherwise(F.col("own")).alias("column_block"),
+            "label", "group", "id", "copies", "unit", "home", "visits", "member",
+            F.when(F.col("member"), F.col("own")).otherwise(F.col("across")).alias("member_part"),
+            F.when(F.col("member"), F.col("across")).otherwise(F.col("own")).alias("visitor_part"),
         )
     )
 
     def verify(group: pa.Table) -> pa.Table:
-        member = group.column("member").to_numpy()
+        members, visitors = group.filter(group["member"]), group.filter(pc.invert(group["member"]))
         out: list[tuple] = []
-        if member.any() and not member.all():
-            ids, copies = group.column("id").to_numpy(), group.column("copies").to_numpy()
-            units = _units(group.column("unit").to_pylist())
-            counts, pairs = _match(units[~member], units[member], ids[~member], ids[member], copies[member], threshold)
-            out = [(i, None, n) for i, n in zip(ids[~member].tolist(), counts.tolist()) if n] + [(a, b, 0) for a, b in pairs]
+        if len(members) and len(visitors):
+            counts, pairs = _match_cells(members, visitors, threshold)
+            out = [(i, None, n) for i, n in zip(visitors["id"].to_pylist(), counts.tolist()) if n] + [(a, b, 0) for a, b in pairs]
         a, b, n = zip(*out) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
     found = materialize(
-        dealt.groupBy("label", "cell", "row_block", "column_block").applyInArrow(verify, "a bigint, b bigint, n bigint")
+        dealt.groupBy("label", "group", "member_part", "visitor_part").applyInArrow(verify, "a bigint, b bigint, n bigint")
     )
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
     reached = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "id")

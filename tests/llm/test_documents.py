@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_lines, drop_near_copies, drop_unidentified
 from llm import plain
+from quarry.llm import embedding_dedup
 from quarry.llm.components import connected_components
-from quarry.llm.embedding_dedup import linked_vectors
+from quarry.llm.embedding_dedup import linked_vectors, list_by_group
 from quarry.llm.fingerprints import compare_versions, fingerprint, likeness_of, piece_digests
 from quarry.llm.language import UNDETERMINED, fit_language, language
 from quarry.llm.line_dedup import drop_repeated_lines
@@ -75,6 +76,27 @@ def test_linked_vectors(spark):
     assert got == plain.linked(rows)
 
 
+def test_vectors_are_sent_once_to_each_group_of_cells():
+    found = list_by_group([np.array([7, 2, 6, 1]), np.array([-8]), np.array([3])], lambda cell: np.where(cell < 0, cell, cell // 4))
+    assert found.to_pylist() == [
+        [{"group": 0, "visits": [2, 1]}, {"group": 1, "visits": [7, 6]}], [{"group": -8, "visits": [-8]}], [{"group": 0, "visits": [3]}],
+    ]
+
+
+def test_links_do_not_depend_on_the_groups(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(12, 16))
+    # Made-up vectors: near copies, exact copies under other ids, a repeated id and a few of another length.
+    rows = [(i, (centres[i % 12] + draw.normal(size=16) * 0.2).tolist(), "a" if i % 5 else "b") for i in range(600)]
+    rows += [(600 + i, rows[1][1], "a") for i in range(30)] + [rows[2]] + [(700 + i, [1.0, 2.0, 3.0 + i / 100], "a") for i in range(5)]
+    df = spark.createDataFrame(rows, "vec_id int, embedding array<double>, label string")
+    one = sorted(map(tuple, linked_vectors(df, per_cell=20).collect()))
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+    monkeypatch.setattr(embedding_dedup, "GROUP_BYTES", 0)
+    many = sorted(map(tuple, linked_vectors(df, per_cell=20).collect()))
+    assert one == many and max(r[1] for r in one) > 30
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 400)] + [(3, 7), (9, 9)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
